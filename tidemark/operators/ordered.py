@@ -13,6 +13,10 @@ here run in three steps:
    the previous slices' state -- last row, counts, maxima -- into the next
    slice, joined back on ``(key, slice)``.
 
+The sliced rows are checkpointed (reliably, to ``spark.checkpoint.dir``)
+between steps 1 and 2: that cuts the lineage and pins one slicing for both
+branches even when a lost executor forces a recomputation.
+
 Every result equals the plain window over the whole group.
 """
 
@@ -50,7 +54,11 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str], scan: Scan,
     """Add the columns of ``scan`` to every row.  ``order`` must be unique within a group."""
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *by, *order).withColumn(_SLICE, F.spark_partition_id())
+    # Range bounds come from a sample of the input, whose row order after a
+    # shuffle is not fixed; the sliced rows are written once to the shared
+    # checkpoint folder so the window and the carry read the same slicing.
+    sliced = df.repartitionByRange(n, *by, *order).withColumn(_SLICE, F.spark_partition_id()) \
+        .checkpoint(eager=True)
     keys = [*by, _SLICE]
     w = Window.partitionBy(*keys).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
