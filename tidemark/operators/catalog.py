@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.wire import utf8_text
-from tidemark.operators.envelope import CHANGE_OPS
+from tidemark.functions.wire import json_is_object, utf8_text
+from tidemark.operators.envelope import CHANGE_OPS, parse_barrier
 
 
 def json_type(v: Column) -> Column:
@@ -29,8 +29,9 @@ def row_objects(records: DataFrame) -> DataFrame:
     or the before image of a delete; otherwise the value object itself.
     """
     v = F.try_parse_json(utf8_text("value"))
-    df = records.select("topic", "partition", "offset", "timestamp", v.alias("_v"))
-    df = df.where(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT"))
+    df = parse_barrier(records.select("topic", "partition", "offset", "timestamp", v.alias("_v"),
+                                      json_is_object(utf8_text("value")).alias("_obj")))
+    df = df.where(F.col("_v").isNotNull() & F.col("_obj"))
     payload = F.variant_get("_v", "$.payload", "variant")
     env = F.when(payload.isNotNull(), payload).otherwise(F.col("_v"))
     op = F.try_variant_get(env, "$.op", "string")

@@ -133,7 +133,19 @@ def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
         else:
             out = out.withColumn("id", F.from_json(F.col("image"), T.StructType(
                 [T.StructField(key, T.LongType())]))[key])
-    return out
+    return parse_barrier(out)
+
+
+def parse_barrier(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed beneath a parsing projection.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    computes it by inlining the expression, which for ``from_json`` means
+    parsing every record again once per reference in the condition.  A
+    generator is a node filters cannot cross: re-emitting each row through
+    ``inline(array(struct(...)))`` keeps one parse per record.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def changes_only(changes: DataFrame) -> DataFrame:

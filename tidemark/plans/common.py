@@ -16,7 +16,7 @@ from tidemark.operators.envelope import (
     distinct_changes,
     parse_changes,
 )
-from tidemark.sources.topics import read_records, read_topic
+from tidemark.sources.topics import read_records, read_topic, spread
 
 USERS_TOPIC = "postgres.public.users"
 SALES_TOPIC = "postgres.public.sales"
@@ -54,7 +54,7 @@ def topic_records(spark: SparkSession, base_dir: str, topics: tuple[str, ...] |
         df = read_topic(spark, base_dir, topics)
     else:
         df = read_records(spark, base_dir).where(F.col("topic").isin(*topics))
-    return positions(df) if distinct else df
+    return positions(df) if distinct else spread(df)
 
 
 def topic_changes(spark: SparkSession, base_dir: str, topics, image: T.DataType,

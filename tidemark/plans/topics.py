@@ -18,6 +18,7 @@ from tidemark.operators.envelope import (
     changes_only,
     distinct_changes,
     message_key_id,
+    parse_barrier,
     parse_changes,
 )
 from tidemark.operators.logstats import offset_gaps, partition_offsets, partition_skew, roll_files
@@ -183,8 +184,8 @@ def malformed_records_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     text = utf8_text("value")
     bad_utf8 = ~is_utf8("value")
     malformed = bad_utf8 | F.try_parse_json(text).isNull()
-    flagged = recs.select("topic", "partition", "offset", malformed.alias("_bad"),
-                          bad_utf8.alias("_not_utf8")).where("_bad")
+    flagged = parse_barrier(recs.select("topic", "partition", "offset", malformed.alias("_bad"),
+                                        bad_utf8.alias("_not_utf8"))).where("_bad")
     return flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("malformed"),
         F.count(F.when(F.col("_not_utf8"), 1)).alias("not_utf8"),
