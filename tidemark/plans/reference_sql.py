@@ -1,0 +1,183 @@
+"""Reference SQL for jobs whose result plain SQL states directly.
+
+Each text runs in DuckDB over views named after the stored tables; the tests
+compare the Spark job with it.  Nothing in the library executes these.
+"""
+
+USERS_WITH_ANY_CONNECTION_SQL = """
+SELECT u.* FROM console_users u
+WHERE u.id IN (SELECT user_id FROM db_connections WHERE user_id IS NOT NULL)
+"""
+
+CONNECTIONS_WITH_OWNER_SQL = """
+SELECT c.id, c.user_id, c.conn_name, c.adapter, c.host,
+       u.username AS owner_username, u.email AS owner_email
+FROM db_connections c LEFT JOIN console_users u ON c.user_id = u.id
+"""
+
+USERS_WITH_CONNECTIONS_SQL = """
+SELECT u.id, u.username, count(c.id) AS connections,
+       coalesce(list_sort(list(c.conn_name) FILTER (WHERE c.conn_name IS NOT NULL)), []) AS conn_names
+FROM console_users u LEFT JOIN db_connections c ON c.user_id = u.id
+GROUP BY u.id, u.username
+"""
+
+ORPHAN_CONNECTIONS_SQL = """
+SELECT id, user_id, conn_name FROM db_connections
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM console_users)
+"""
+
+DUPLICATE_CONSOLE_EMAILS_SQL = """
+SELECT email, count(*) AS accounts, list_sort(list(id)) AS ids
+FROM console_users WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2
+"""
+
+CONNECTIONS_PER_ADAPTER_SQL = """
+SELECT lower(trim(adapter)) AS adapter_norm, count(*) AS connections,
+       count(DISTINCT user_id) AS owners, count(DISTINCT adapter) AS variants
+FROM db_connections GROUP BY 1
+"""
+
+TOP_CONNECTION_OWNERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, c.user_id) AS INTEGER) AS rank,
+       c.user_id, u.username, count(*) AS connections
+FROM db_connections c JOIN console_users u ON c.user_id = u.id
+GROUP BY c.user_id, u.username
+ORDER BY rank LIMIT 10
+"""
+
+CONSOLE_USER_VALIDATION_SQL = """
+WITH dup AS (SELECT email FROM console_users WHERE email IS NOT NULL
+             GROUP BY email HAVING count(*) > 1),
+r AS (
+  SELECT u.id, list_sort(list_filter([
+      CASE WHEN u.username IS NULL THEN 'username_null' END,
+      CASE WHEN length(u.username) > 30 THEN 'username_too_long' END,
+      CASE WHEN length(u.email) > 30 THEN 'email_too_long' END,
+      CASE WHEN d.email IS NOT NULL THEN 'email_duplicate' END,
+      CASE WHEN u.password IS NULL THEN 'password_null' END,
+      CASE WHEN length(u.password) > 100 THEN 'password_too_long' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM console_users u LEFT JOIN dup d ON u.email = d.email)
+SELECT id, reasons FROM r WHERE len(reasons) > 0
+"""
+
+TOPIC_INVENTORY_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT split_part(topic, '.', 1) AS source, topic, count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM p GROUP BY 1, 2
+"""
+
+PARTITION_END_OFFSETS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records)
+SELECT topic, "partition", count(*) AS records, min("offset") AS start_offset,
+       max("offset") + 1 AS end_offset
+FROM p GROUP BY 1, 2
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+c AS (SELECT topic, "partition", count(*) AS records FROM p GROUP BY 1, 2)
+SELECT topic, "partition", records,
+       records / sum(records) OVER (PARTITION BY topic) AS share,
+       records / avg(records) OVER (PARTITION BY topic) AS ratio,
+       records / avg(records) OVER (PARTITION BY topic) > 2 AS hot
+FROM c
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" > prev + 1
+"""
+
+ARCHIVE_ROLL_BY_COUNT_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records
+           WHERE topic = 'postgres.public.users'),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS rn FROM p)
+SELECT topic, "partition", CAST((rn - 1) // 1000 AS BIGINT) AS file_no,
+       min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records
+FROM n GROUP BY 1, 2, 3
+"""
+
+ARCHIVE_ROLL_BY_TIME_SQL = """
+WITH p AS (SELECT DISTINCT ON ("partition", "offset") topic, "partition", "offset", "timestamp"
+           FROM topic_records WHERE topic = 'postgres.public.users'),
+i AS (SELECT *, make_timestamp(CAST(floor(epoch_us("timestamp") / 10000000) * 10000000 AS BIGINT))
+                  AS interval_start FROM p),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", interval_start ORDER BY "offset") AS rn
+      FROM i)
+SELECT topic, "partition", interval_start, CAST((rn - 1) // 1000 AS BIGINT) AS file_no,
+       min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records
+FROM n GROUP BY 1, 2, 3, 4
+"""
+
+CONNECTOR_DOWNTIME_SQL = """
+WITH b AS (SELECT DISTINCT "timestamp" AS ts FROM topic_records
+           WHERE topic = '__debezium-heartbeat.postgres'),
+l AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS prev FROM b)
+SELECT prev AS silent_from, ts AS silent_to,
+       (epoch_us(ts) - epoch_us(prev)) / 60000000.0 AS minutes
+FROM l WHERE prev IS NOT NULL AND (epoch_us(ts) - epoch_us(prev)) / 60000000.0 > 30
+"""
+
+EXPORT_DUPLICATE_ROWS_SQL = """
+WITH g AS (
+  SELECT id, snapshot_at, count(*) AS copies
+  FROM user_snapshots GROUP BY 1, 2 HAVING count(*) >= 2),
+v AS (
+  SELECT id, snapshot_at, count(*) AS versions FROM (
+    SELECT DISTINCT * FROM user_snapshots) GROUP BY 1, 2)
+SELECT g.id, g.snapshot_at, g.copies, v.versions, v.versions > 1 AS conflicting
+FROM g JOIN v USING (id, snapshot_at)
+"""
+
+SNAPSHOT_USERS_EXPORT_SQL = """
+SELECT DISTINCT id, email, name, created_at, updated_at, provider, uid, admin, country,
+       educational_institute, subscribed, locale, 'r' AS _op, CAST(0 AS BIGINT) AS _seq,
+       'public.users' AS _table, snapshot_at AS _ts
+FROM user_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
+
+DECODE_RECORD_VALUES_SQL = """
+SELECT topic, "partition", "offset", try(decode(value)) AS value_text FROM topic_records
+"""
+
+READ_TOPIC_EARLIEST_SQL = """
+SELECT * FROM topic_records WHERE topic = 'postgres.public.users'
+"""
+
+READ_TOPIC_PATTERN_SQL = """
+SELECT * FROM topic_records WHERE regexp_full_match(topic, 'postgres.public.*')
+"""
+
+RECORD_COUNT_STREAM_SQL = """
+SELECT topic, count(*) AS records FROM topic_records GROUP BY topic
+"""
+
+ORACLES = {
+    "users_with_any_connection": USERS_WITH_ANY_CONNECTION_SQL,
+    "connections_with_owner": CONNECTIONS_WITH_OWNER_SQL,
+    "users_with_connections": USERS_WITH_CONNECTIONS_SQL,
+    "orphan_connections": ORPHAN_CONNECTIONS_SQL,
+    "duplicate_console_emails": DUPLICATE_CONSOLE_EMAILS_SQL,
+    "connections_per_adapter": CONNECTIONS_PER_ADAPTER_SQL,
+    "top_connection_owners": TOP_CONNECTION_OWNERS_SQL,
+    "console_user_validation": CONSOLE_USER_VALIDATION_SQL,
+    "topic_inventory": TOPIC_INVENTORY_SQL,
+    "partition_end_offsets": PARTITION_END_OFFSETS_SQL,
+    "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
+    "offset_gap_report": OFFSET_GAP_REPORT_SQL,
+    "archive_roll_by_count": ARCHIVE_ROLL_BY_COUNT_SQL,
+    "archive_roll_by_time": ARCHIVE_ROLL_BY_TIME_SQL,
+    "connector_downtime": CONNECTOR_DOWNTIME_SQL,
+    "export_duplicate_rows": EXPORT_DUPLICATE_ROWS_SQL,
+    "snapshot_users_export": SNAPSHOT_USERS_EXPORT_SQL,
+    "decode_record_values": DECODE_RECORD_VALUES_SQL,
+    "read_topic_earliest": READ_TOPIC_EARLIEST_SQL,
+    "read_topic_pattern": READ_TOPIC_PATTERN_SQL,
+    "record_count_stream": RECORD_COUNT_STREAM_SQL,
+}
