@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.wire import json_is_object, utf8_text
-from tidemark.operators.envelope import CHANGE_OPS, parse_barrier
+from tidemark.operators.envelope import CHANGE_OPS, pin
 
 
 def json_type(v: Column) -> Column:
@@ -29,9 +29,10 @@ def row_objects(records: DataFrame) -> DataFrame:
     or the before image of a delete; otherwise the value object itself.
     """
     v = F.try_parse_json(utf8_text("value"))
-    df = parse_barrier(records.select("topic", "partition", "offset", "timestamp", v.alias("_v"),
-                                      json_is_object(utf8_text("value")).alias("_obj")))
-    df = df.where(F.col("_v").isNotNull() & F.col("_obj"))
+    probe = F.struct(v.alias("v"), json_is_object(utf8_text("value")).alias("obj"))
+    df = pin(records.select("topic", "partition", "offset", "timestamp", probe.alias("_p")), "_p")
+    df = df.where(F.col("_p.v").isNotNull() & F.col("_p.obj")).select(
+        "topic", "partition", "offset", "timestamp", F.col("_p.v").alias("_v"))
     payload = F.variant_get("_v", "$.payload", "variant")
     env = F.when(payload.isNotNull(), payload).otherwise(F.col("_v"))
     op = F.try_variant_get(env, "$.op", "string")

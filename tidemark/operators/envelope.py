@@ -100,8 +100,8 @@ def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
     text = utf8_text("value")
     j = F.from_json(text, envelope_schema(image))
     cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
-    parsed = records.select(*cols, *[c for c in keep if c in records.columns],
-                            j.alias("_j"), F.col("value").isNull().alias("_tombstone"))
+    parsed = pin(records.select(*cols, *[c for c in keep if c in records.columns],
+                                j.alias("_j"), F.col("value").isNull().alias("_tombstone")), "_j")
     wrapped = F.col("_j.payload").isNotNull()
 
     def pick(field: str) -> Column:
@@ -133,19 +133,21 @@ def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
         else:
             out = out.withColumn("id", F.from_json(F.col("image"), T.StructType(
                 [T.StructField(key, T.LongType())]))[key])
-    return parse_barrier(out)
+    return out
 
 
-def parse_barrier(df: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed beneath a parsing projection.
+def pin(df: DataFrame, column: str) -> DataFrame:
+    """Stop later filters from being pushed beneath the projection computing ``column``.
 
     Catalyst pushes a filter on a derived column below the projection that
     computes it by inlining the expression, which for ``from_json`` means
-    parsing every record again once per reference in the condition.  A
-    generator is a node filters cannot cross: re-emitting each row through
-    ``inline(array(struct(...)))`` keeps one parse per record.
+    parsing every record again once per reference in the condition.  Passing
+    only ``column`` through a one-element ``explode`` puts a generator in
+    between, which filters cannot cross; other columns pass beside it, so
+    columns no one reads are still pruned at the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
 
 
 def changes_only(changes: DataFrame) -> DataFrame:

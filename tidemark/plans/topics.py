@@ -18,7 +18,7 @@ from tidemark.operators.envelope import (
     changes_only,
     distinct_changes,
     message_key_id,
-    parse_barrier,
+    pin,
     parse_changes,
 )
 from tidemark.operators.logstats import offset_gaps, partition_offsets, partition_skew, roll_files
@@ -184,8 +184,9 @@ def malformed_records_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     text = utf8_text("value")
     bad_utf8 = ~is_utf8("value")
     malformed = bad_utf8 | F.try_parse_json(text).isNull()
-    flagged = parse_barrier(recs.select("topic", "partition", "offset", malformed.alias("_bad"),
-                                        bad_utf8.alias("_not_utf8"))).where("_bad")
+    probe = F.struct(malformed.alias("bad"), bad_utf8.alias("not_utf8"))
+    flagged = pin(recs.select("topic", "partition", "offset", probe.alias("_p")), "_p").where("_p.bad") \
+        .select("topic", "partition", "offset", F.col("_p.not_utf8").alias("_not_utf8"))
     return flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("malformed"),
         F.count(F.when(F.col("_not_utf8"), 1)).alias("not_utf8"),
