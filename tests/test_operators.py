@@ -148,3 +148,38 @@ def test_uuid_key_and_text(spark):
 def test_latest_by_key_keeps_deletes(spark):
     df = spark.createDataFrame([(1, 1, "c"), (1, 2, "d")], "id long, _seq long, _op string")
     assert [tuple(r) for r in latest_by_key(df, ["id"], ["_seq"]).collect()] == [(1, 2, "d")]
+
+
+def test_cast_columns_and_text_projection(spark):
+    from tidemark.operators.records import cast_columns, project_as_text
+    df = spark.createDataFrame([("true", 19723, 1704067207179575, "MDk="), ("x", None, None, "??")],
+                               "b string, d int, us long, amt string")
+    got = cast_columns(df, {"b": "boolean", "d": "epoch_days", "us": "epoch_micros",
+                            "amt": "base64_decimal(12,2)"}).collect()
+    assert got[0].b is True and str(got[0].d) == "2024-01-01" and str(got[0].amt) == "123.45"
+    assert got[1].b is None and got[1].d is None and got[1].amt is None
+    recs = records(spark, ['{"id":1,"admin":false,"extra":9}', '{"id":"x","n":{"a":[1, 2]}}'])
+    rows = project_as_text(recs, ["id", "admin", "n"]).select("id", "admin", "n").collect()
+    assert [tuple(r) for r in rows] == [("1", "false", None), ("x", None, '{"a":[1,2]}')]
+
+
+def test_net_sum_matches_live_rows_on_complete_log(spark):
+    from tidemark.operators.aggregates import net_sum_by_key
+    from decimal import Decimal as D
+    img = "struct<id:long,p:long,a:decimal(12,2)>"
+    rows = [(1, 1, "c", None, (1, 1, D(5))), (1, 2, "u", (1, 1, D(5)), (1, 2, D(7))),
+            (2, 3, "c", None, (2, 2, D(1))), (3, 4, "c", None, (3, 9, D(4))), (3, 5, "d", (3, 9, D(4)), None)]
+    df = spark.createDataFrame(rows, f"id long, _seq long, _op string, before {img}, after {img}")
+    got = {r.p: (r.total, r.rows) for r in net_sum_by_key(df, "p", "a").collect()}
+    assert {k: (int(v[0]), v[1]) for k, v in got.items()} == {2: (8, 2)}
+
+
+def test_merge_statement_and_snapshot(spark):
+    from tidemark.sources.jdbc import snapshot_table
+    from tidemark.streaming.jdbc_sink import merge_statement
+    sql = merge_statement("totals", "totals_staging", ["productID"], ["productID", "totalSales"], "gone")
+    assert sql.startswith("MERGE INTO totals t USING totals_staging s ON (t.productID = s.productID)")
+    assert "WHEN MATCHED AND s.gone THEN DELETE" in sql and "INSERT (productID, totalSales)" in sql
+    snap = snapshot_table(spark.createDataFrame([(1, "a")], "id long, n string"), "public.users",
+                          at="2026-03-01 00:00:00").first()
+    assert (snap._op, snap._seq, snap._table) == ("r", 0, "public.users")

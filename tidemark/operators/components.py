@@ -32,15 +32,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .select(F.col("src").alias("vertex"), "label")
-    for i in range(max_rounds):
+    labels = labels.checkpoint()
+    for _ in range(max_rounds):
         nbr = both.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("l")), "dst")
         best = nbr.groupBy(F.col("src").alias("vertex")).agg(F.min("l").alias("m"))
         new = labels.join(best, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("m", "label")).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+            "vertex", F.least("label", F.coalesce("m", "label")).alias("label"),
+            (F.coalesce(F.col("m"), F.col("label")) < F.col("label")).alias("_moved")).checkpoint()
+        labels = new.drop("_moved")
+        if new.where("_moved").limit(1).count() == 0:
             break
     return labels.withColumnRenamed("label", "component")
