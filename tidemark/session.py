@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark delete the checkpoint files of datasets that are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
