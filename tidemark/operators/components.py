@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 
 def star_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
     """Edges that link every member of a group to the group's least member.
@@ -32,6 +34,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .select(F.col("src").alias("vertex"), "label")
+    ensure_checkpoint_dir(edges.sparkSession)
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         nbr = both.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("l")), "dst")

@@ -27,6 +27,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 _SLICE = "_slice"
 
 
@@ -53,6 +55,7 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str], scan: Scan,
                  slices: int | None = None) -> DataFrame:
     """Add the columns of ``scan`` to every row.  ``order`` must be unique within a group."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample of the input, whose row order after a
     # shuffle is not fixed; the sliced rows are written once to the shared

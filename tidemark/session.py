@@ -67,6 +67,19 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared folder the session names.
+
+    A folder given only as a runtime setting is not seen by the Spark
+    context; this hands it over.  Nothing is created when neither is set.
+    """
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
