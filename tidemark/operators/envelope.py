@@ -85,36 +85,28 @@ def envelope_schema(image: T.DataType) -> T.StructType:
     return T.StructType(inner + [T.StructField("payload", T.StructType(inner))])
 
 
-def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
-                  keep: tuple[str, ...] = ("key",)) -> DataFrame:
-    """Unwrap change envelopes into one row per record.
-
-    Output: the record position (``topic, partition, offset, timestamp``),
-    the columns in ``keep``, and ``_op, _seq, _ts_ms, _ts, _table, _db,
-    before, after, image, _is_change`` plus ``id`` (the image's ``key``
-    member, an integer).  ``_is_change`` is true when the value is a JSON
-    object (its ``payload`` if present) whose ``op`` is r, c, u or d.
-    Tombstones and unreadable values keep their row with ``_is_change``
-    false, so quality reports can count them; :func:`changes_only` drops them.
-    """
+def parse_envelopes(records: DataFrame, image: T.DataType,
+                    keep: tuple[str, ...] = ("key",)) -> DataFrame:
+    """Record position, ``keep`` columns, ``_tombstone``, ``_text`` (the value as
+    UTF-8) and ``_j``, the value parsed once under :func:`envelope_schema`."""
     text = utf8_text("value")
-    j = F.from_json(text, envelope_schema(image))
     cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
-    parsed = pin(records.select(*cols, *[c for c in keep if c in records.columns],
-                                j.alias("_j"), F.col("value").isNull().alias("_tombstone")), "_j")
+    kept = [c for c in keep if c in records.columns and c not in cols]
+    return pin(records.select(*cols, *kept, F.col("value").isNull().alias("_tombstone"),
+                              text.alias("_text"), F.from_json(text, envelope_schema(image)).alias("_j")),
+               "_j")
+
+
+def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id") -> DataFrame:
+    """Change columns from the output of :func:`parse_envelopes`."""
     wrapped = F.col("_j.payload").isNotNull()
 
     def pick(field: str) -> Column:
         return F.when(wrapped, F.col(f"_j.payload.{field}")).otherwise(F.col(f"_j.{field}"))
 
-    op = pick("op")
-    out = parsed.select(
-        *cols, *[c for c in keep if c in records.columns], "_tombstone",
-        op.alias("_op"),
-        pick("source").alias("_source"),
-        pick("before").alias("before"),
-        pick("after").alias("after"),
-    )
+    base = [c for c in parsed.columns if c not in ("_j", "_text")]
+    out = parsed.select(*base, pick("op").alias("_op"), pick("source").alias("_source"),
+                        pick("before").alias("before"), pick("after").alias("after"))
     is_change = F.col("_op").isin(*CHANGE_OPS)
     image_col = F.when(F.col("_op") == "d", F.col("before")).otherwise(F.col("after"))
     out = out.select(
@@ -136,6 +128,21 @@ def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
     return out
 
 
+def parse_changes(records: DataFrame, image: T.DataType, key: str | None = "id",
+                  keep: tuple[str, ...] = ("key",)) -> DataFrame:
+    """Unwrap change envelopes into one row per record.
+
+    Output: the record position (``topic, partition, offset, timestamp``),
+    the columns in ``keep``, and ``_op, _seq, _ts_ms, _ts, _table, _db,
+    before, after, image, _is_change`` plus ``id`` (the image's ``key``
+    member, an integer).  ``_is_change`` is true when the value is a JSON
+    object (its ``payload`` if present) whose ``op`` is r, c, u or d.
+    Tombstones and unreadable values keep their row with ``_is_change``
+    false, so quality reports can count them; :func:`changes_only` drops them.
+    """
+    return envelope_changes(parse_envelopes(records, image, keep), image, key)
+
+
 def pin(df: DataFrame, column: str) -> DataFrame:
     """Stop later filters from being pushed beneath the projection computing ``column``.
 
