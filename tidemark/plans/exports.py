@@ -58,3 +58,25 @@ def export_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     g = snaps.groupBy("id", "snapshot_at").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct(F.struct(*rest)).alias("versions"))
     return g.where(F.col("copies") >= 2).withColumn("conflicting", F.col("versions") > 1)
+
+
+def replica_export_drift(spark: SparkSession, base_dir: str, at: str = APRIL) -> DataFrame:
+    """Where the users replica rebuilt from the change log disagrees with a
+    full export taken at ``at``.
+
+    The replica is the log's state at the export instant (per id the
+    greatest-lsn change stamped at or before it, deletes removed); the
+    comparison is :func:`capture_changes` from replica to export: ``_op`` is
+    ``c`` for ids only the export holds, ``d`` for ids only the replica
+    holds, ``u`` for ids whose columns differ (listed in ``changed``).
+    Exports with two different rows for one id report each of them.
+    """
+    from tidemark.operators.changes import state_as_of
+    from tidemark.operators.envelope import users_row
+    from tidemark.plans.common import epoch_ms, users_changes
+
+    ch = users_changes(spark, base_dir, distinct=False).select("id", "_seq", "_op", "_ts_ms", "image")
+    replica = state_as_of(ch, ["id"], F.lit(epoch_ms(at)), time_col="_ts_ms").select(users_row("image"))
+    export = export_rows(spark, base_dir, at).drop("snapshot_at")
+    drift = capture_changes(replica, export, ["id"])
+    return drift.select("id", "_op", "changed")
