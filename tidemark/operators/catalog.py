@@ -43,10 +43,18 @@ def row_objects(records: DataFrame) -> DataFrame:
 
 
 def schema_catalog(records: DataFrame) -> DataFrame:
-    """One row per (topic, field, json_type) seen, with first/last time and count."""
+    """One row per (topic, field, json_type) seen, with first/last time and count.
+
+    Each record is reduced to its (field, type) pairs where it is read;
+    repeated copies of a record are dropped on those pairs, not on the raw
+    value.
+    """
     rows = row_objects(records)
-    members = rows.select("topic", "timestamp", F.explode(
-        F.try_variant_get("row", "$", "map<string,variant>")).alias("field", "value"))
-    return members.groupBy("topic", "field", json_type(F.col("value")).alias("json_type")).agg(
+    pairs = F.transform(F.map_entries(F.try_variant_get("row", "$", "map<string,variant>")),
+                        lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    once = rows.select("topic", "partition", "offset", "timestamp", pairs.alias("_pairs")) \
+        .dropDuplicates(["topic", "partition", "offset"])
+    members = once.select("topic", "timestamp", F.inline("_pairs"))
+    return members.groupBy("topic", "field", "json_type").agg(
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
         F.count(F.lit(1)).alias("records"))

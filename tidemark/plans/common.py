@@ -41,27 +41,31 @@ def utc_timestamp(text: str):
     return F.timestamp_millis(F.lit(epoch_ms(text)))
 
 
-def positions(records: DataFrame) -> DataFrame:
-    """One row per stored position: repeated copies of a record collapse."""
-    return records.dropDuplicates(POSITION)
+def positions(df: DataFrame) -> DataFrame:
+    """One row per stored position: repeated copies of a record collapse.
 
+    Copies at one position are identical, so jobs apply this after parsing
+    and projecting, and only the small derived columns are shuffled.
+    """
+    return df.dropDuplicates(POSITION)
 
-def topic_records(spark: SparkSession, base_dir: str, topics: tuple[str, ...] | str | None = None,
-                  distinct: bool = False) -> DataFrame:
+
+def topic_records(spark: SparkSession, base_dir: str,
+                  topics: tuple[str, ...] | str | None = None) -> DataFrame:
+    """Stored records of the given topics (all when None), spread over all task slots."""
     if topics is None:
         df = read_records(spark, base_dir)
     elif isinstance(topics, str):
         df = read_topic(spark, base_dir, topics)
     else:
         df = read_records(spark, base_dir).where(F.col("topic").isin(*topics))
-    return positions(df) if distinct else spread(df)
+    return spread(df)
 
 
 def topic_changes(spark: SparkSession, base_dir: str, topics, image: T.DataType,
-                  key: str = "id", distinct_positions: bool = False,
-                  keep: tuple[str, ...] = ("key",)) -> DataFrame:
+                  key: str = "id", keep: tuple[str, ...] = ("key",)) -> DataFrame:
     """Changes with a non-null key from the given topics."""
-    recs = topic_records(spark, base_dir, topics, distinct=distinct_positions)
+    recs = topic_records(spark, base_dir, topics)
     return changes_only(parse_changes(recs, image, key=key, keep=keep))
 
 

@@ -25,11 +25,13 @@ from tidemark.operators.logstats import offset_gaps, partition_offsets, partitio
 from tidemark.operators.ordered import Scan, ordered_scan
 from tidemark.plans.common import (
     CHANGE_TOPICS,
+    POSITION,
     HEARTBEAT_TOPIC,
     HISTORY_TOPIC,
     LEGACY_USERS_TOPIC,
     SHIPMENTS_TOPIC,
     USERS_TOPIC,
+    positions,
     topic_records,
 )
 from tidemark.sources.topics import read_topic, read_topic_pattern
@@ -38,9 +40,14 @@ from tidemark.sources.topics import read_topic, read_topic_pattern
 KEY_IMAGE = T.StructType([T.StructField("id", T.LongType())])
 
 
-def change_topic_changes(spark: SparkSession, base_dir: str, distinct_positions: bool = True) -> DataFrame:
-    recs = topic_records(spark, base_dir, CHANGE_TOPICS, distinct=distinct_positions)
-    return changes_only(parse_changes(recs, KEY_IMAGE))
+def change_topic_changes(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Changes of the two change topics.  With ``columns``, one row per log
+    position holding those columns: records are parsed where they are read
+    and only the projected columns are shuffled to drop repeated copies."""
+    ch = changes_only(parse_changes(topic_records(spark, base_dir, CHANGE_TOPICS), KEY_IMAGE))
+    if columns is None:
+        return ch
+    return positions(ch.select(*dict.fromkeys([*POSITION, *columns])))
 
 
 def read_topic_earliest(spark: SparkSession, base_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
@@ -62,10 +69,9 @@ def decode_record_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_change_tables(spark: SparkSession, base_dir: str,
                          include: tuple[str, ...] = ("public.sales", "public.shipments")) -> DataFrame:
     """Changes whose source ``schema.table`` is on the allow-list."""
-    recs = topic_records(spark, base_dir, distinct=True)
-    ch = parse_changes(recs, KEY_IMAGE, key=None, keep=())
-    return ch.where(F.col("_is_change") & F.col("_table").isin(*include)).select(
-        "topic", "partition", "offset", "_table", "_op", "_seq")
+    ch = parse_changes(topic_records(spark, base_dir), KEY_IMAGE, key=None, keep=())
+    return positions(ch.where(F.col("_is_change") & F.col("_table").isin(*include)).select(
+        "topic", "partition", "offset", "_table", "_op", "_seq"))
 
 
 def top_changed_keys(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -74,7 +80,7 @@ def top_changed_keys(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     The per-topic top-k is a ranking filter, which Spark runs as a per-task
     group limit before the shuffle.
     """
-    ch = distinct_changes(change_topic_changes(spark, base_dir, distinct_positions=False))
+    ch = distinct_changes(change_topic_changes(spark, base_dir).select("topic", "id", "_seq"))
     per_key = ch.groupBy("topic", "id").agg(F.count(F.lit(1)).alias("changes"))
     w = Window.partitionBy("topic").orderBy(F.col("changes").desc(), F.col("id").asc())
     top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -105,19 +111,20 @@ def shipment_transition_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topics per source (the name before the first dot) with record counts."""
-    recs = topic_records(spark, base_dir, distinct=True)
+    recs = positions(topic_records(spark, base_dir).select(
+        *POSITION, "timestamp", F.col("value").isNull().alias("_tomb")))
     return recs.groupBy(F.substring_index("topic", ".", 1).alias("source"), "topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("_tomb"), 1)).alias("tombstones"),
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
 
 
 def partition_end_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partition_offsets(topic_records(spark, base_dir, distinct=True))
+    return partition_offsets(positions(topic_records(spark, base_dir).select(*POSITION)))
 
 
 def topic_schema_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = topic_records(spark, base_dir, distinct=True).where(F.col("value").isNotNull())
+    recs = topic_records(spark, base_dir).where(F.col("value").isNotNull())
     return schema_catalog(recs)
 
 
@@ -126,12 +133,12 @@ def offset_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partition_skew(topic_records(spark, base_dir, distinct=True))
+    return partition_skew(positions(topic_records(spark, base_dir).select(*POSITION)))
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source changes the log delivered at two or more offsets."""
-    ch = change_topic_changes(spark, base_dir)
+    ch = change_topic_changes(spark, base_dir, ["id", "_seq", "timestamp"])
     g = ch.groupBy("topic", "id", F.col("_seq").alias("lsn")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -142,17 +149,16 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def change_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per topic, hour and kind of change."""
-    recs = topic_records(spark, base_dir, distinct=True)
-    p = parse_changes(recs, KEY_IMAGE, key=None, keep=())
+    p = parse_changes(topic_records(spark, base_dir), KEY_IMAGE, key=None, keep=())
     kind = (F.when(F.col("_tombstone"), F.lit("tombstone"))
             .when(F.col("_is_change"), F.col("_op")).otherwise(F.lit("other")))
-    return p.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"), kind.alias("kind")).agg(
-        F.count(F.lit(1)).alias("records"))
+    once = positions(p.select(*POSITION, F.date_trunc("hour", "timestamp").alias("hour"), kind.alias("kind")))
+    return once.groupBy("topic", "hour", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def replication_lag_percentiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p95/p99 and exact max of log time minus source commit time."""
-    ch = change_topic_changes(spark, base_dir)
+    ch = change_topic_changes(spark, base_dir, ["timestamp", "_ts_ms"])
     lag = (F.unix_millis("timestamp") - F.col("_ts_ms")).alias("lag_ms")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return ch.groupBy("topic").agg(
@@ -164,14 +170,14 @@ def replication_lag_percentiles(spark: SparkSession, base_dir: str, accuracy: in
 
 def approx_distinct_keys_per_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct changed ids per topic and day."""
-    ch = change_topic_changes(spark, base_dir, distinct_positions=False)
+    ch = change_topic_changes(spark, base_dir)
     return ch.groupBy("topic", F.to_date("_ts").alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("keys"))
 
 
 def out_of_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that arrive after a newer change (greater lsn) of the same row."""
-    ch = change_topic_changes(spark, base_dir).select("topic", "partition", "offset", "id", "_seq")
+    ch = change_topic_changes(spark, base_dir, ["id", "_seq"])
     scanned = ordered_scan(ch, ["topic", "partition", "id"], ["offset"], Scan(running_max="_seq"))
     late = scanned.where(F.col("_max_before") > F.col("_seq"))
     return late.select("topic", "partition", "offset", "id", F.col("_seq").alias("lsn"),
@@ -180,13 +186,13 @@ def out_of_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def malformed_records_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unreadable values per topic partition: not UTF-8, or not one JSON value."""
-    recs = topic_records(spark, base_dir, distinct=True).where(F.col("value").isNotNull())
+    recs = topic_records(spark, base_dir).where(F.col("value").isNotNull())
     text = utf8_text("value")
     bad_utf8 = ~is_utf8("value")
     malformed = bad_utf8 | F.try_parse_json(text).isNull()
     probe = F.struct(malformed.alias("bad"), bad_utf8.alias("not_utf8"))
-    flagged = pin(recs.select("topic", "partition", "offset", probe.alias("_p")), "_p").where("_p.bad") \
-        .select("topic", "partition", "offset", F.col("_p.not_utf8").alias("_not_utf8"))
+    flagged = positions(pin(recs.select(*POSITION, probe.alias("_p")), "_p").where("_p.bad")
+                        .select(*POSITION, F.col("_p.not_utf8").alias("_not_utf8")))
     return flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("malformed"),
         F.count(F.when(F.col("_not_utf8"), 1)).alias("not_utf8"),
@@ -195,14 +201,13 @@ def malformed_records_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deletes with no later tombstone for their key in the same partition."""
-    recs = topic_records(spark, base_dir, CHANGE_TOPICS, distinct=True).withColumn(
-        "_key_id", message_key_id("key"))
+    recs = topic_records(spark, base_dir, CHANGE_TOPICS).withColumn("_key_id", message_key_id("key"))
     tombs = recs.where(F.col("value").isNull() & F.col("_key_id").isNotNull()).groupBy(
         "topic", "partition", "_key_id").agg(F.max("offset").alias("_last_tomb"))
     p = parse_changes(recs.where(F.col("value").isNotNull()), KEY_IMAGE, key=None,
                       keep=("_key_id",))
-    deletes = p.where(F.col("_is_change") & (F.col("_op") == "d")).select(
-        "topic", "partition", "offset", "_key_id")
+    deletes = positions(p.where(F.col("_is_change") & (F.col("_op") == "d")).select(
+        "topic", "partition", "offset", "_key_id"))
     j = deletes.join(tombs, ["topic", "partition", "_key_id"], "left")
     return j.where(F.col("_last_tomb").isNull() | (F.col("_last_tomb") <= F.col("offset"))).select(
         "topic", "partition", "offset", F.col("_key_id").alias("id"))
@@ -210,8 +215,8 @@ def missing_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compact_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions a compacted log keeps: the last record per key, unless a tombstone."""
-    recs = topic_records(spark, base_dir, distinct=True).select(
-        "topic", "partition", "offset", "key", F.col("value").isNull().alias("_tomb"))
+    recs = positions(topic_records(spark, base_dir).select(
+        "topic", "partition", "offset", "key", F.col("value").isNull().alias("_tomb")))
     keyed = recs.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(
         F.max_by(F.struct("offset", "_tomb"), "offset").alias("_last"))
     kept = keyed.where(~F.col("_last._tomb")).select("topic", "partition", F.col("_last.offset").alias("offset"))
@@ -239,11 +244,12 @@ HISTORY_SCHEMA = T.StructType([
 
 def ddl_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema changes recorded by the capture connector, in log order."""
-    recs = topic_records(spark, base_dir, HISTORY_TOPIC).dropDuplicates(["partition", "offset"])
+    recs = topic_records(spark, base_dir, HISTORY_TOPIC)
     text = utf8_text("value")
-    h = recs.select("offset", "timestamp", text.alias("_t")).where(
+    h = recs.select("partition", "offset", "timestamp", text.alias("_t")).where(
         json_is_object("_t")).select(
-        "offset", "timestamp", F.from_json("_t", HISTORY_SCHEMA).alias("h"))
+        "partition", "offset", "timestamp", F.from_json("_t", HISTORY_SCHEMA).alias("h"))
+    h = h.dropDuplicates(["partition", "offset"])
     return h.select("offset", F.col("timestamp").alias("recorded_at"),
                     F.col("h.databaseName").alias("database_name"),
                     F.col("h.schemaName").alias("schema_name"), F.col("h.ddl").alias("ddl"),
@@ -253,7 +259,7 @@ def ddl_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_rate_spikes(spark: SparkSession, base_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Hours whose change count is more than ``sigmas`` deviations above the
     topic's mean over every hour from its first to its last change."""
-    ch = distinct_changes(change_topic_changes(spark, base_dir, distinct_positions=False))
+    ch = distinct_changes(change_topic_changes(spark, base_dir).select("topic", "id", "_seq", "_ts"))
     hourly = ch.groupBy("topic", F.date_trunc("hour", "_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"))
     span = hourly.groupBy("topic").agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
@@ -274,17 +280,21 @@ LEGACY_FIELDS = ["id", "email", "name", "created_at", "updated_at", "provider",
 
 def legacy_field_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per users field of the flat legacy topic: absent, explicit null, or set."""
-    recs = topic_records(spark, base_dir, LEGACY_USERS_TOPIC).dropDuplicates(["partition", "offset"])
+    recs = topic_records(spark, base_dir, LEGACY_USERS_TOPIC)
     text = utf8_text("value")
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in LEGACY_FIELDS])
-    objs = recs.select(F.json_object_keys(text).alias("_keys"), F.from_json(text, as_text).alias("_o")) \
-        .where(F.col("_keys").isNotNull())
+    probe = F.struct(F.json_object_keys(text).alias("keys"), F.from_json(text, as_text).alias("o"))
+    objs = pin(recs.select("partition", "offset", probe.alias("_p")), "_p").where(F.col("_p.keys").isNotNull())
+    # Per field: 0 absent, 1 explicit null, 2 set -- a small code per record,
+    # so only these codes are shuffled to drop repeated copies.
+    codes = [F.when(~F.array_contains("_p.keys", f), 0).when(F.col(f"_p.o.{f}").isNull(), 1)
+             .otherwise(2).alias(f) for f in LEGACY_FIELDS]
+    once = objs.select("partition", "offset", *codes).dropDuplicates(["partition", "offset"])
     aggs = [F.count(F.lit(1)).alias("_n")]
     for f in LEGACY_FIELDS:
-        present = F.array_contains("_keys", f)
-        aggs.append(F.count(F.when(~present, 1)).alias(f"a_{f}"))
-        aggs.append(F.count(F.when(present & F.col(f"_o.{f}").isNull(), 1)).alias(f"n_{f}"))
-    t = objs.agg(*aggs)
+        aggs.append(F.count(F.when(F.col(f) == 0, 1)).alias(f"a_{f}"))
+        aggs.append(F.count(F.when(F.col(f) == 1, 1)).alias(f"n_{f}"))
+    t = once.agg(*aggs)
     stack = ", ".join(f"'{f}', a_{f}, n_{f}" for f in LEGACY_FIELDS)
     return t.selectExpr(f"stack({len(LEGACY_FIELDS)}, {stack}) AS (field, absent, nulls)", "_n").select(
         "field", "absent", "nulls", (F.col("_n") - F.col("absent") - F.col("nulls")).alias("present"))
@@ -292,12 +302,12 @@ def legacy_field_presence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def converter_mode_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and day, records with embedded schemas, bare, or unreadable."""
-    recs = topic_records(spark, base_dir, distinct=True).where(F.col("value").isNotNull())
+    recs = topic_records(spark, base_dir).where(F.col("value").isNotNull())
     keys = F.json_object_keys(utf8_text("value"))
     mode = (F.when(keys.isNull(), F.lit("invalid"))
             .when(F.array_contains(keys, "schema") & F.array_contains(keys, "payload"), F.lit("wrapped"))
             .otherwise(F.lit("bare")))
-    m = recs.select("topic", F.to_date("timestamp").alias("day"), mode.alias("_m"))
+    m = positions(recs.select(*POSITION, F.to_date("timestamp").alias("day"), mode.alias("_m")))
     return m.groupBy("topic", "day").agg(
         F.count(F.when(F.col("_m") == "wrapped", 1)).alias("wrapped"),
         F.count(F.when(F.col("_m") == "bare", 1)).alias("bare"),
@@ -306,19 +316,19 @@ def converter_mode_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_value_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change records whose message key does not name the row they change."""
-    recs = topic_records(spark, base_dir, CHANGE_TOPICS, distinct=True).where(F.col("value").isNotNull())
+    recs = topic_records(spark, base_dir, CHANGE_TOPICS).where(F.col("value").isNotNull())
     p = parse_changes(recs, KEY_IMAGE)
     ch = p.where(F.col("_is_change")).withColumn("key_id", message_key_id("key"))
-    return ch.where(F.col("key_id").isNull() | ~F.col("key_id").eqNullSafe(F.col("id"))).select(
-        "topic", "partition", "offset", "key_id", F.col("id").alias("value_id"))
+    return positions(ch.where(F.col("key_id").isNull() | ~F.col("key_id").eqNullSafe(F.col("id"))).select(
+        "topic", "partition", "offset", "key_id", F.col("id").alias("value_id")))
 
 
 def archive_roll_by_count(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
-    recs = topic_records(spark, base_dir, USERS_TOPIC).dropDuplicates(["partition", "offset"])
+    recs = positions(topic_records(spark, base_dir, USERS_TOPIC).select(*POSITION, "timestamp"))
     return roll_files(recs, size)
 
 
 def archive_roll_by_time(spark: SparkSession, base_dir: str, every: str = "10 seconds",
                          size: int = 1000) -> DataFrame:
-    recs = topic_records(spark, base_dir, USERS_TOPIC).dropDuplicates(["partition", "offset"])
+    recs = positions(topic_records(spark, base_dir, USERS_TOPIC).select(*POSITION, "timestamp"))
     return roll_files(recs, size, interval=every)

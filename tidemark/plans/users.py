@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import uuid_key
-from tidemark.operators.changes import apply_changes, latest_by_key, state_as_of
+from tidemark.operators.changes import apply_changes, state_as_of
 from tidemark.operators.envelope import users_row
 from tidemark.operators.ordered import Scan, ordered_scan
 from tidemark.operators.quality import reject_change_records
+from tidemark.operators.envelope import USERS_IMAGE
 from tidemark.plans.common import (
     USERS_TOPIC,
     epoch_ms,
+    topic_changes,
     topic_records,
     users_changes,
 )
@@ -104,18 +106,19 @@ def replica_counts_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unwrap_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every users change record as a typed change row, replays included."""
-    from tidemark.plans.common import topic_changes
-    from tidemark.operators.envelope import USERS_IMAGE
-    ch = topic_changes(spark, base_dir, USERS_TOPIC, USERS_IMAGE, distinct_positions=True)
-    return ch.select(*users_row("image"), "_op", "_seq", "_ts", "_table",
+    ch = topic_changes(spark, base_dir, USERS_TOPIC, USERS_IMAGE)
+    rows = ch.select(*users_row("image"), "_op", "_seq", "_ts", "_table",
                      F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
+    # Repeated copies of a record are dropped after parsing, so only the
+    # typed row, not the raw value, is shuffled.
+    return rows.dropDuplicates(["_partition", "_offset"])
 
 
 def validate_user_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users records set aside as unreadable or keyless, with reason and raw text."""
-    recs = topic_records(spark, base_dir, USERS_TOPIC, distinct=True)
+    recs = topic_records(spark, base_dir, USERS_TOPIC)
     _, rejected = reject_change_records(recs.where(F.col("value").isNotNull()))
-    return rejected.select("partition", "offset", "reason", "raw_text")
+    return rejected.select("partition", "offset", "reason", "raw_text").dropDuplicates(["partition", "offset"])
 
 
 def latest_user_version(spark: SparkSession, base_dir: str) -> DataFrame:
