@@ -183,3 +183,18 @@ def test_merge_statement_and_snapshot(spark):
     snap = snapshot_table(spark.createDataFrame([(1, "a")], "id long, n string"), "public.users",
                           at="2026-03-01 00:00:00").first()
     assert (snap._op, snap._seq, snap._table) == ("r", 0, "public.users")
+
+
+def test_connected_components_long_chain(spark):
+    from tidemark.operators.components import connected_components, star_edges
+    # A 300-vertex path in shuffled order, a separate triangle, and a group
+    # of members linked through a shared value.
+    chain = [(i + 1, i) for i in range(1000, 1300)]
+    other = [(5, 6), (6, 7), (7, 5)]
+    edges = spark.createDataFrame(chain + other, "src long, dst long")
+    members = spark.createDataFrame([(50, "g"), (40, "g"), (45, "g"), (7, "h"), (60, "h")], "v long, grp string")
+    edges = edges.unionByName(star_edges(members, "grp", "v").select("src", "dst"))
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    want = {v: 1000 for v in range(1000, 1301)}
+    want.update({5: 5, 6: 5, 7: 5, 60: 5, 40: 40, 45: 40, 50: 40})
+    assert got == want

@@ -28,21 +28,31 @@ def star_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
         F.col(vertex).alias("src"), F.col("_hub").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) for every vertex on an edge; component = least vertex id."""
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """(vertex, component) for every vertex on an edge; component = least vertex id.
+
+    Each round takes, for every vertex, the least of its own label, its
+    neighbours' labels and its label's label (pointer jumping, which halves
+    label chains).  The edge list and every round's labels are checkpointed,
+    so rounds do not re-read the sources.  Raises if the labels have not
+    settled after ``max_rounds`` rounds rather than return partial components.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
-        .select(F.col("src").alias("vertex"), "label")
-    ensure_checkpoint_dir(edges.sparkSession)
-    labels = labels.checkpoint()
+        .select(F.col("src").alias("vertex"), "label").checkpoint()
     for _ in range(max_rounds):
-        nbr = both.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("l")), "dst")
-        best = nbr.groupBy(F.col("src").alias("vertex")).agg(F.min("l").alias("m"))
-        new = labels.join(best, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("m", "label")).alias("label"),
-            (F.coalesce(F.col("m"), F.col("label")) < F.col("label")).alias("_moved")).checkpoint()
+        lab = labels.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
+        nbr = both.join(lab, both["dst"] == lab["_v"]).groupBy(F.col("src").alias("vertex")).agg(
+            F.min("_l").alias("_n"))
+        jump = labels.join(lab, labels["label"] == lab["_v"]).select("vertex", F.col("_l").alias("_j"))
+        new = labels.join(nbr, "vertex", "left").join(jump, "vertex", "left").select(
+            "vertex", F.least("label", F.coalesce("_n", "label"), F.coalesce("_j", "label")).alias("_new"),
+            "label")
+        new = new.select("vertex", F.col("_new").alias("label"),
+                         (F.col("_new") < F.col("label")).alias("_moved")).checkpoint()
         labels = new.drop("_moved")
         if new.where("_moved").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
