@@ -4,7 +4,6 @@ import hashlib
 import json
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
-from decimal import Decimal
 
 import pytest
 

@@ -80,3 +80,25 @@ def replica_export_drift(spark: SparkSession, base_dir: str, at: str = APRIL) ->
     export = export_rows(spark, base_dir, at).drop("snapshot_at")
     drift = capture_changes(replica, export, ["id"])
     return drift.select("id", "_op", "changed")
+
+
+# Reference SQL (DuckDB, over views named after the stored tables) for the
+# jobs above whose result plain SQL states directly; the tests compare them.
+
+EXPORT_DUPLICATE_ROWS_SQL = """
+WITH g AS (
+  SELECT id, snapshot_at, count(*) AS copies
+  FROM user_snapshots GROUP BY 1, 2 HAVING count(*) >= 2),
+v AS (
+  SELECT id, snapshot_at, count(*) AS versions FROM (
+    SELECT DISTINCT * FROM user_snapshots) GROUP BY 1, 2)
+SELECT g.id, g.snapshot_at, g.copies, v.versions, v.versions > 1 AS conflicting
+FROM g JOIN v USING (id, snapshot_at)
+"""
+
+SNAPSHOT_USERS_EXPORT_SQL = """
+SELECT DISTINCT id, email, name, created_at, updated_at, provider, uid, admin, country,
+       educational_institute, subscribed, locale, 'r' AS _op, CAST(0 AS BIGINT) AS _seq,
+       'public.users' AS _table, snapshot_at AS _ts
+FROM user_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
