@@ -21,17 +21,26 @@ DEFAULTS = {
 }
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app: str = "tidemark",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one in
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``.  ``rocksdb_state`` keeps streaming state
+    (deduplication, running aggregates) in RocksDB instead of the JVM heap,
+    for streams with many keys; choose it before a stream's first start, as
+    a checkpoint keeps its state store format.
     """
     builder = SparkSession.builder.master(master).appName(app)
     for k, v in DEFAULTS.items():
         builder = builder.config(k, v)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
