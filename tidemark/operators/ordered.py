@@ -51,12 +51,31 @@ class Scan:
     last_non_null: str | None = None
 
 
+SLICE_BYTES = 256 * 1024 * 1024
+
+
+def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
+    """Slices for a range repartition: the optimizer's size estimate divided
+    by ``slice_bytes``, and never fewer than the shuffle partitions.
+
+    A range repartition with a set count is not resized by adaptive
+    execution, so the count has to grow with the input here.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, min(1_000_000, -(-size // slice_bytes)))
+
+
 def ordered_scan(df: DataFrame, by: list[str], order: list[str], scan: Scan,
                  slices: int | None = None) -> DataFrame:
     """Add the columns of ``scan`` to every row.  ``order`` must be unique within a group."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or slice_count(df)
     # Range bounds come from a sample of the input, whose row order after a
     # shuffle is not fixed; the sliced rows are written once to the shared
     # checkpoint folder so the window and the carry read the same slicing.
