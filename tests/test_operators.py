@@ -198,3 +198,13 @@ def test_connected_components_long_chain(spark):
     want = {v: 1000 for v in range(1000, 1301)}
     want.update({5: 5, 6: 5, 7: 5, 60: 5, 40: 40, 45: 40, 50: 40})
     assert got == want
+
+
+def test_json_types_of_row_members(spark):
+    from tidemark.operators.catalog import schema_catalog
+    vals = ['{"a":1,"b":1.5,"c":"x","d":true,"e":null,"f":[1],"g":{"h":1},"i":18446744073709551615,"j":1e3}',
+            env("c", after={"id": 1, "email": None})]
+    got = {(r.field, r.json_type) for r in schema_catalog(records(spark, vals)).collect()}
+    assert got == {("a", "integer"), ("b", "decimal"), ("c", "string"), ("d", "boolean"), ("e", "null"),
+                   ("f", "array"), ("g", "object"), ("i", "integer"), ("j", "decimal"),
+                   ("id", "integer"), ("email", "null")}

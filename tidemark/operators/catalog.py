@@ -19,6 +19,8 @@ def json_type(v: Column) -> Column:
             .when(schema == "STRING", F.lit("string"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+            # Integers beyond 64 bits are held as DECIMAL(p, 0), p >= 19.
+            .when(schema.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$"), F.lit("integer"))
             .otherwise(F.lit("decimal")))
 
 
