@@ -160,3 +160,45 @@ def users_net_change_between(spark: SparkSession, base_dir: str,
         F.when(live2, F.col("s2._seq")).alias("to_lsn"))
     return out.where(F.col("from_lsn").isNotNull() | F.col("to_lsn").isNotNull()).where(
         ~F.col("from_lsn").eqNullSafe(F.col("to_lsn")))
+
+
+# Reference SQL (DuckDB, over views named after the stored tables) for jobs
+# above; the tests compare them.  USERS_CHANGES_CTE reads the users topic's
+# change envelopes (bare or under "payload") with DuckDB's JSON functions.
+USERS_CHANGES_CTE = """
+WITH t AS (
+  SELECT "partition", "offset", try(decode(value)) AS txt
+  FROM topic_records WHERE topic = 'postgres.public.users' AND value IS NOT NULL
+), j AS (
+  SELECT "partition", "offset", CAST(txt AS JSON) AS v FROM t
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+), e AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_exists(v, '$.payload') THEN json_extract(v, '$.payload') ELSE v END AS env
+  FROM j
+), c AS (
+  SELECT "partition", "offset", env ->> '$.op' AS op,
+         CASE WHEN env ->> '$.op' = 'd' THEN json_extract(env, '$.before')
+              ELSE json_extract(env, '$.after') END AS img,
+         CAST(env ->> '$.source.lsn' AS BIGINT) AS lsn
+  FROM e WHERE json_type(env) = 'OBJECT' AND env ->> '$.op' IN ('r', 'c', 'u', 'd')
+), changes AS (
+  SELECT "partition", "offset", op, lsn, img, CAST(img ->> '$.id' AS BIGINT) AS id
+  FROM c WHERE json_type(img) = 'OBJECT' AND json_type(img, '$.id') IN ('BIGINT', 'UBIGINT')
+)
+"""
+
+LATEST_USER_VERSION_SQL = USERS_CHANGES_CTE + """
+, agg AS (SELECT id, max(lsn) AS last_lsn, count(DISTINCT lsn) AS changes FROM changes GROUP BY id)
+SELECT a.id, a.last_lsn, arg_min(c.op, c."offset") AS last_op, min(c."offset") AS last_offset, a.changes
+FROM agg a JOIN changes c ON c.id = a.id AND c.lsn = a.last_lsn
+GROUP BY a.id, a.last_lsn, a.changes
+"""
+
+REPLICA_COUNTS_BY_COUNTRY_SQL = USERS_CHANGES_CTE + """
+, last AS (SELECT id, arg_max(op, lsn) AS op, arg_max(img, lsn) AS img FROM changes GROUP BY id)
+SELECT img ->> '$.country' AS country, count(*) AS users,
+       count(*) FILTER (WHERE json_extract(img, '$.subscribed') = 'true'::JSON) AS subscribed,
+       count(*) FILTER (WHERE json_extract(img, '$.admin') = 'true'::JSON) AS admins
+FROM last WHERE op <> 'd' GROUP BY 1
+"""
