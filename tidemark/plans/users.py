@@ -180,10 +180,11 @@ WITH t AS (
   SELECT "partition", "offset", env ->> '$.op' AS op,
          CASE WHEN env ->> '$.op' = 'd' THEN json_extract(env, '$.before')
               ELSE json_extract(env, '$.after') END AS img,
-         CAST(env ->> '$.source.lsn' AS BIGINT) AS lsn
+         CAST(env ->> '$.source.lsn' AS BIGINT) AS lsn,
+         CAST(env ->> '$.source.ts_ms' AS BIGINT) AS ts_ms
   FROM e WHERE json_type(env) = 'OBJECT' AND env ->> '$.op' IN ('r', 'c', 'u', 'd')
 ), changes AS (
-  SELECT "partition", "offset", op, lsn, img, CAST(img ->> '$.id' AS BIGINT) AS id
+  SELECT "partition", "offset", op, lsn, ts_ms, img, CAST(img ->> '$.id' AS BIGINT) AS id
   FROM c WHERE json_type(img) = 'OBJECT' AND json_type(img, '$.id') IN ('BIGINT', 'UBIGINT')
 )
 """
@@ -202,3 +203,34 @@ SELECT img ->> '$.country' AS country, count(*) AS users,
        count(*) FILTER (WHERE json_extract(img, '$.admin') = 'true'::JSON) AS admins
 FROM last WHERE op <> 'd' GROUP BY 1
 """
+
+# 2026-03-15 00:00 UTC in epoch milliseconds.
+USERS_AS_OF_SQL = USERS_CHANGES_CTE + """
+, last AS (SELECT id, arg_max(op, lsn) AS op, max(lsn) AS lsn, arg_max(img, lsn) AS img
+           FROM changes WHERE ts_ms <= 1773532800000 GROUP BY id)
+SELECT id, lsn AS as_of_lsn, img ->> '$.email' AS email, img ->> '$.name' AS name,
+       img ->> '$.country' AS country, img ->> '$.locale' AS locale,
+       CAST(img ->> '$.subscribed' AS BOOLEAN) AS subscribed
+FROM last WHERE op <> 'd'
+"""
+
+# 2026-03-08 and 2026-03-22 00:00 UTC in epoch milliseconds.
+USERS_NET_CHANGE_BETWEEN_SQL = USERS_CHANGES_CTE + """
+, s1 AS (SELECT id, arg_max(op, lsn) AS op, max(lsn) AS lsn FROM changes
+         WHERE ts_ms <= 1772928000000 GROUP BY id),
+s2 AS (SELECT id, arg_max(op, lsn) AS op, max(lsn) AS lsn FROM changes
+       WHERE ts_ms <= 1774137600000 GROUP BY id),
+l1 AS (SELECT id, lsn FROM s1 WHERE op <> 'd'),
+l2 AS (SELECT id, lsn FROM s2 WHERE op <> 'd')
+SELECT coalesce(l1.id, l2.id) AS id,
+       CASE WHEN l1.id IS NULL THEN 'c' WHEN l2.id IS NULL THEN 'd' ELSE 'u' END AS _op,
+       l1.lsn AS from_lsn, l2.lsn AS to_lsn
+FROM l1 FULL OUTER JOIN l2 ON l1.id = l2.id
+WHERE l1.lsn IS DISTINCT FROM l2.lsn
+"""
+
+STABLE_USER_UUID_SQL = USERS_CHANGES_CTE + """
+SELECT id, regexp_replace(md5('users:' || CAST(id AS VARCHAR)),
+                          '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\\1-\\2-\\3-\\4-\\5') AS uuid_key
+FROM (SELECT DISTINCT id FROM changes)
+"""
