@@ -401,3 +401,52 @@ FROM l WHERE prev IS NOT NULL AND (epoch_us(ts) - epoch_us(prev)) / 60000000.0 >
 DECODE_RECORD_VALUES_SQL = """
 SELECT topic, "partition", "offset", try(decode(value)) AS value_text FROM topic_records
 """
+
+# Distinct-position changes of the two change topics read with DuckDB's JSON
+# functions (envelopes bare or under "payload"; integer image id).
+CHANGE_TOPICS_CTE = """
+WITH p AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM topic_records
+  WHERE topic IN ('postgres.public.users', 'postgres.public.sales') AND value IS NOT NULL
+), t AS (
+  SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS txt FROM p
+), j AS (
+  SELECT topic, "partition", "offset", "timestamp", CAST(txt AS JSON) AS v FROM t
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+), e AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_exists(v, '$.payload') THEN json_extract(v, '$.payload') ELSE v END AS env
+  FROM j
+), c AS (
+  SELECT topic, "partition", "offset", "timestamp", env ->> '$.op' AS op,
+         CASE WHEN env ->> '$.op' = 'd' THEN json_extract(env, '$.before')
+              ELSE json_extract(env, '$.after') END AS img,
+         CAST(env ->> '$.source.lsn' AS BIGINT) AS lsn
+  FROM e WHERE json_type(env) = 'OBJECT' AND env ->> '$.op' IN ('r', 'c', 'u', 'd')
+), changes AS (
+  SELECT topic, "partition", "offset", "timestamp", op, lsn, CAST(img ->> '$.id' AS BIGINT) AS id
+  FROM c WHERE json_type(img) = 'OBJECT' AND json_type(img, '$.id') IN ('BIGINT', 'UBIGINT')
+)
+"""
+
+TOP_CHANGED_KEYS_SQL = CHANGE_TOPICS_CTE + """
+, d AS (SELECT DISTINCT topic, id, lsn FROM changes),
+k AS (SELECT topic, id, count(*) AS changes FROM d GROUP BY topic, id),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY changes DESC, id) AS rn,
+             sum(changes) OVER (PARTITION BY topic) AS total FROM k)
+SELECT topic, CAST(rn AS INTEGER) AS rank, id, changes, changes / total AS share FROM r WHERE rn <= 10
+"""
+
+DUPLICATE_DELIVERIES_SQL = CHANGE_TOPICS_CTE + """
+SELECT topic, id, lsn, count(*) AS deliveries, min("offset") AS first_offset, max("offset") AS last_offset,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS delay_seconds
+FROM changes GROUP BY topic, id, lsn HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_CHANGES_SQL = CHANGE_TOPICS_CTE + """
+, w AS (SELECT *, max(lsn) OVER (PARTITION BY topic, "partition", id ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer
+        FROM changes)
+SELECT topic, "partition", "offset", id, lsn, newer AS newer_lsn FROM w WHERE newer > lsn
+"""
