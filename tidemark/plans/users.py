@@ -234,3 +234,33 @@ SELECT id, regexp_replace(md5('users:' || CAST(id AS VARCHAR)),
                           '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\\1-\\2-\\3-\\4-\\5') AS uuid_key
 FROM (SELECT DISTINCT id FROM changes)
 """
+
+USER_HISTORY_SCD2_SQL = USERS_CHANGES_CTE + """
+, d AS (SELECT DISTINCT ON (id, lsn) id, lsn, op, ts_ms, img FROM changes),
+w AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS nxt,
+             sum(CASE WHEN op <> 'd' THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY lsn ROWS UNBOUNDED PRECEDING) AS version
+      FROM d)
+SELECT id, img ->> '$.email' AS email, img ->> '$.name' AS name,
+       make_timestamp(CAST(img ->> '$.created_at' AS BIGINT)) AS created_at,
+       make_timestamp(CAST(img ->> '$.updated_at' AS BIGINT)) AS updated_at,
+       img ->> '$.provider' AS provider, img ->> '$.uid' AS uid,
+       CAST(img ->> '$.admin' AS BOOLEAN) AS admin, img ->> '$.country' AS country,
+       img ->> '$.educational_institute' AS educational_institute,
+       CAST(img ->> '$.subscribed' AS BOOLEAN) AS subscribed, img ->> '$.locale' AS locale,
+       CAST(version AS BIGINT) AS version, lsn, make_timestamp(ts_ms * 1000) AS valid_from,
+       make_timestamp(nxt * 1000) AS valid_to, nxt IS NULL AS is_current
+FROM w WHERE op <> 'd'
+"""
+
+DELETED_USERS_BY_COUNTRY_SQL = USERS_CHANGES_CTE + """
+, d AS (SELECT DISTINCT ON (id, lsn) id, lsn, op, img FROM changes),
+w AS (SELECT *, last_value(CASE WHEN op <> 'd' THEN lsn END IGNORE NULLS)
+                  OVER (PARTITION BY id ORDER BY lsn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS image_lsn
+      FROM d),
+img AS (SELECT d.id, d.lsn, d.img ->> '$.country' AS country FROM d WHERE d.op <> 'd')
+SELECT i.country, count(*) AS deletions
+FROM w LEFT JOIN img i ON i.id = w.id AND i.lsn = w.image_lsn
+WHERE w.op = 'd' GROUP BY i.country
+"""
