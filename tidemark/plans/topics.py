@@ -450,3 +450,45 @@ OUT_OF_ORDER_CHANGES_SQL = CHANGE_TOPICS_CTE + """
         FROM changes)
 SELECT topic, "partition", "offset", id, lsn, newer AS newer_lsn FROM w WHERE newer > lsn
 """
+
+# Every stored position with its value's JSON reading (null unless an object).
+RECORD_OBJECTS_CTE = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+t AS (SELECT topic, "partition", "offset", "timestamp", value IS NULL AS tomb,
+             try(decode(value)) AS txt FROM p),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+                     THEN CAST(txt AS JSON) END AS v FROM t),
+e AS (SELECT *, CASE WHEN json_exists(v, '$.payload') THEN json_extract(v, '$.payload') ELSE v END AS env
+      FROM j)
+"""
+
+CHANGE_VOLUME_BY_HOUR_SQL = RECORD_OBJECTS_CTE + """
+SELECT topic, date_trunc('hour', "timestamp") AS hour,
+       CASE WHEN tomb THEN 'tombstone'
+            WHEN json_type(env) = 'OBJECT' AND env ->> '$.op' IN ('r', 'c', 'u', 'd') THEN env ->> '$.op'
+            ELSE 'other' END AS kind,
+       count(*) AS records
+FROM e GROUP BY 1, 2, 3
+"""
+
+CONVERTER_MODE_BY_DAY_SQL = RECORD_OBJECTS_CTE + """
+, m AS (SELECT topic, CAST("timestamp" AS DATE) AS day,
+               CASE WHEN v IS NULL THEN 'invalid'
+                    WHEN json_exists(v, '$.schema') AND json_exists(v, '$.payload') THEN 'wrapped'
+                    ELSE 'bare' END AS mode
+        FROM e WHERE NOT tomb)
+SELECT topic, day, count(*) FILTER (WHERE mode = 'wrapped') AS wrapped,
+       count(*) FILTER (WHERE mode = 'bare') AS bare, count(*) FILTER (WHERE mode = 'invalid') AS invalid
+FROM m GROUP BY 1, 2
+"""
+
+COMPACT_TOPIC_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key,
+                  value IS NULL AS tomb FROM topic_records),
+l AS (SELECT topic, "partition", key, max("offset") AS last_offset FROM p WHERE key IS NOT NULL GROUP BY 1, 2, 3)
+SELECT l.topic, l."partition", l.last_offset AS "offset"
+FROM l JOIN p ON p.topic = l.topic AND p."partition" = l."partition" AND p."offset" = l.last_offset
+WHERE NOT p.tomb
+UNION ALL
+SELECT topic, "partition", "offset" FROM p WHERE key IS NULL
+"""
