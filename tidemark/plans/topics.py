@@ -492,3 +492,12 @@ WHERE NOT p.tomb
 UNION ALL
 SELECT topic, "partition", "offset" FROM p WHERE key IS NULL
 """
+
+FILTER_CHANGE_TABLES_SQL = RECORD_OBJECTS_CTE + """
+, c AS (SELECT topic, "partition", "offset",
+               (env ->> '$.source.schema') || '.' || (env ->> '$.source.table') AS _table,
+               env ->> '$.op' AS _op, CAST(env ->> '$.source.lsn' AS BIGINT) AS _seq
+        FROM e WHERE json_type(env) = 'OBJECT' AND env ->> '$.op' IN ('r', 'c', 'u', 'd')
+          AND json_type(env, '$.source') = 'OBJECT')
+SELECT * FROM c WHERE _table IN ('public.sales', 'public.shipments')
+"""
