@@ -501,3 +501,29 @@ FILTER_CHANGE_TABLES_SQL = RECORD_OBJECTS_CTE + """
           AND json_type(env, '$.source') = 'OBJECT')
 SELECT * FROM c WHERE _table IN ('public.sales', 'public.shipments')
 """
+
+DDL_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT ON ("partition", "offset") "offset", "timestamp", try(decode(value)) AS txt
+           FROM topic_records WHERE topic = 'schema-history.appdb'),
+j AS (SELECT "offset", "timestamp", CAST(txt AS JSON) AS v FROM p
+      WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT')
+SELECT "offset", "timestamp" AS recorded_at, v ->> '$.databaseName' AS database_name,
+       v ->> '$.schemaName' AS schema_name, v ->> '$.ddl' AS ddl,
+       CAST(v ->> '$.position.lsn' AS BIGINT) AS lsn
+FROM j
+"""
+
+LEGACY_FIELD_PRESENCE_SQL = """
+WITH p AS (SELECT DISTINCT ON ("partition", "offset") try(decode(value)) AS txt
+           FROM topic_records WHERE topic = 'appdb_legacy.public.users'),
+j AS (SELECT CAST(txt AS JSON) AS v FROM p
+      WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'),
+f AS (SELECT unnest(['id', 'email', 'name', 'created_at', 'updated_at', 'provider', 'uid', 'admin',
+                     'country', 'educational_institute', 'subscribed', 'locale']) AS field),
+c AS (SELECT field, CASE WHEN NOT json_exists(v, '$."' || field || '"') THEN 0
+                         WHEN json_type(v, '$."' || field || '"') = 'NULL' THEN 1 ELSE 2 END AS state
+      FROM j, f)
+SELECT field, count(*) FILTER (WHERE state = 0) AS absent, count(*) FILTER (WHERE state = 1) AS nulls,
+       count(*) FILTER (WHERE state = 2) AS present
+FROM c GROUP BY field
+"""
