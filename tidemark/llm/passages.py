@@ -202,9 +202,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc
             out.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    return attach(base, spans, "span").withColumn("__cut", cut(text_col, "span")).withColumns({
+    return attach(base, spans.withColumnRenamed("span", "__span"), "__span").withColumn("__cut", cut(text_col, "__span")).withColumns({
         text_col: F.col("__cut.text"), "n_words": F.col("__cut.n_words"),
-        "n_removed": F.col("__cut.n_removed")}).drop("__cut", "span")
+        "n_removed": F.col("__cut.n_removed")}).drop("__cut", "__span")
 
 
 def passage_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

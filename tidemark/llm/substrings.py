@@ -235,8 +235,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     spans = repeated_strings(docs, length, id_col, text_col, sketch_bits)
-    return attach(base, spans, "span").withColumn("__cut", cut(text_col, "span")) \
-        .select("*", "__cut.*").drop("__cut", "span")
+    return attach(base, spans.withColumnRenamed("span", "__span"), "__span").withColumn("__cut", cut(text_col, "__span")) \
+        .select("*", "__cut.*").drop("__cut", "__span")
 
 
 def substring_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
