@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import ASCII_SPACE, byte_symbols, mix, prefix_sums, span_hash, text_slices
@@ -19,6 +19,7 @@ from tidemark.llm.rows import attach, with_keys
 from tidemark.llm.sketch import repeated, repeated_cells
 from tidemark.sources.tables import load_table
 
+BROADCAST_KEYS = 5_000_000
 LINES = "key_a long, key_b long, __doc long, __text_hash long, line int, fresh boolean"
 
 
@@ -98,25 +99,57 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     shared = lines.groupBy("key_a", "key_b").agg(
         F.count_if("fresh").alias("n_docs"),
         F.min(F.struct("__doc", "__text_hash", "line")).alias("first")).where(F.col("n_docs") >= min_docs)
+    docs = docs.drop("n_lines", "n_dropped")
+    few = [] if keep_first else shared.select("key_a", "key_b").limit(BROADCAST_KEYS + 1).toArrow()
+    if not keep_first and len(few) <= BROADCAST_KEYS:
+        return _cut(docs, text_col, _find_shared(docs, few, min_chars)(text_col))
+    # With first occurrences to spare, or more keys than fit a broadcast, the lines meet their keys in a join.
     gone = lines.join(shared, ["key_a", "key_b"])
     if keep_first:
         gone = gone.where(F.struct("__doc", "__text_hash", "line") != F.col("first"))
+    found = gone.select("__doc", "__text_hash", F.col("line").alias("__line"))
+    return _cut(attach(with_keys(docs, id_col, text_col), found, "__line"), text_col, F.col("__line")).drop("__line")
+
+
+def _find_shared(docs: DataFrame, shared: pa.Table, min_chars: int):
+    """A function of texts that lists the numbers of their lines with a shared key."""
+    a, b = (shared.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+    order = np.argsort(a)
+    keys = docs.sparkSession.sparkContext.broadcast((a[order], b[order]))
+
+    @F.arrow_udf("array<int>")
+    def find(texts: pa.Array) -> pa.Array:
+        first, second = keys.value
+        count, found = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
+        for row0, offsets, data in text_slices(texts) if len(first) else ():
+            text, number, a, b = line_keys(offsets, data, min_chars)
+            at = np.minimum(np.searchsorted(first, a), len(first) - 1)
+            hit = (first[at] == a) & (second[at] == b)
+            np.add.at(count, row0 + text[hit], 1)
+            found.append(number[hit].astype(np.int32))
+        return pa.ListArray.from_arrays(np.cumsum(np.append(0, count)).astype(np.int32), np.concatenate(found))
+
+    return find
+
+
+def _cut(docs: DataFrame, text_col: str, numbers: Column) -> DataFrame:
+    """Drop the numbered lines of each text and count them."""
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
-        for text, numbers in zip(texts, found, strict=True):
-            parts = (text or "").split("\n")
-            drop = set(numbers.tolist()) if numbers is not None else ()
-            kept = "\n".join(p for i, p in enumerate(parts) if i not in drop) if drop else text or ""
-            out.append((kept, len(parts), len(drop)))
+        for text, drop in zip(texts, found, strict=True):
+            text = text or ""
+            size = text.count("\n") + 1
+            if drop is not None and len(drop):
+                gone = set(drop.tolist())
+                text = "\n".join(p for i, p in enumerate(text.split("\n")) if i not in gone)
+            out.append((text, size, 0 if drop is None else len(drop)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    base = with_keys(docs.drop("n_lines", "n_dropped"), id_col, text_col)
-    return attach(base, gone.select("__doc", "__text_hash", F.col("line").alias("__line")), "__line") \
-        .withColumn("__cut", cut(text_col, "__line")).withColumns({
-            text_col: F.col("__cut.text"), "n_lines": F.col("__cut.n_lines"),
-            "n_dropped": F.col("__cut.n_dropped")}).drop("__cut", "__line")
+    return docs.withColumn("__cut", cut(text_col, numbers)).withColumns({
+        text_col: F.col("__cut.text"), "n_lines": F.col("__cut.n_lines"),
+        "n_dropped": F.col("__cut.n_dropped")}).drop("__cut")
 
 
 def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:

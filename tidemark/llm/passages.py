@@ -124,7 +124,7 @@ def repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
     return ordered.mapInArrow(later, SPANS)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
     """Join sorted batches into tables that hold all rows of their first column's values.
 
     The rows of one value are few: a slice of the input sends one for each

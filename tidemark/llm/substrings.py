@@ -44,7 +44,7 @@ from tidemark.llm.sketch import repeated, repeated_cells
 from tidemark.sources.tables import load_table
 
 SEGMENTS = "signature long, __doc long, __text_hash long, start long, stop long, segment binary"
-SHARD_BYTES = 1_000_000
+SHARD_BYTES = 150_000
 
 
 class Transform(NamedTuple):
@@ -96,9 +96,9 @@ def repeated_intervals(shards: list[Transform], rounds: int) -> tuple[np.ndarray
     numbers run on from shard to shard.
     """
     sizes = [len(s.suffixes) for s in shards]
-    source = np.repeat(np.arange(len(shards)), sizes)
+    source = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
     interval = np.zeros(len(source), np.int64)
-    ends = np.repeat(np.arange(len(shards)), [s.ends for s in shards])
+    ends = np.repeat(np.arange(len(shards), dtype=np.uint16), [s.ends for s in shards])
     for _ in range(rounds):
         before = np.empty(len(source), np.uint64)
         before[np.argsort(source, kind="stable")] = np.concatenate([s.before for s in shards])
@@ -203,7 +203,7 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     ordered = segments.repartition("signature").sortWithinPartitions("signature", "__doc", "__text_hash", "start")
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches):
+        for group in whole_groups(batches, 5_000):
             yield _later_strings(group, length, gram)
 
     return ordered.mapInArrow(later, SPANS)
