@@ -27,7 +27,7 @@ from tidemark.sources.tables import load_table
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 60
-REMEMBERED = 400_000
+REMEMBERED = 150_000  # entries that a worker keeps in each of its two tables
 
 
 def byte_letters() -> dict[str, int]:
@@ -119,6 +119,8 @@ class Encoder(dict):
                 pair = last[start], token
                 fits = self.fits.get(pair)
                 if fits is None:
+                    if len(self.fits) >= REMEMBERED:
+                        self.fits.clear()
                     fits = self.fits[pair] = self.apart(*pair)
                 if not fits:
                     continue
@@ -131,7 +133,6 @@ class Encoder(dict):
         if len(piece) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
-                self.fits.clear()
             self[piece] = found
         return found
 

@@ -55,7 +55,7 @@ def _units(column: pa.Array) -> Iterator[tuple]:
 
 
 def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", fit_docs: int = 30_000,
-        max_words: int = 300_000, max_grams: int = 200_000) -> Model:
+        max_words: int = 200_000, max_grams: int = 100_000) -> Model:
     """Count words and n-grams per language over a bounded sample of labelled documents.
 
     The sample holds about ``fit_docs`` documents, chosen by a hash of their
@@ -88,16 +88,18 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", fit_doc
     best = Window.partitionBy("size").orderBy(F.desc("total"), "key")
     kept = counts.where(F.col("total") > 1).withColumn("place", F.row_number().over(best)) \
         .where(F.col("place") <= F.when(F.col("size") == 0, max_words).otherwise(max_grams))
-    rows = kept.select("size", "key", "by").collect()  # bounded by max_words and max_grams
-    languages = sorted({lang for r in rows for lang in r["by"]})
+    rows = kept.select("size", "key", F.explode("by").alias("lang", "n")).toArrow()  # bounded by max_words and max_grams
+    langs = rows.column("lang").combine_chunks().dictionary_encode()
+    languages = sorted(langs.dictionary.to_pylist())
+    lang = np.array([languages.index(x) for x in langs.dictionary.to_pylist()], np.int64)[langs.indices.to_numpy()]
+    length, key, n = (rows.column(x).to_numpy() for x in ("size", "key", "n"))
     tables = {}
     for size in (0, *GRAMS):
-        own = [r for r in rows if r["size"] == size]
-        keys = np.array([r["key"] for r in own], np.int64).view(np.uint64)
-        times = np.array([[r["by"].get(x, 0) for x in languages] for r in own], np.float64).reshape(len(own), len(languages))
-        score = np.log((times + 0.05) / (times.sum(0) + 1)).astype(np.float32)
-        order = np.argsort(keys)
-        tables[size] = keys[order], score[order]
+        own = length == size
+        keys, row = np.unique(key[own].view(np.uint64), return_inverse=True)
+        times = np.zeros((len(keys), len(languages)))
+        times[row, lang[own]] = n[own]
+        tables[size] = keys, np.log((times + 0.05) / (times.sum(0) + 1)).astype(np.float32)
     return Model(languages, tables)
 
 
