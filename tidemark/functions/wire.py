@@ -33,25 +33,24 @@ def epoch_millis_to_timestamp(c: str | Column) -> Column:
     return F.timestamp_millis(_col(c))
 
 
-# 2 ** (8 * n) for n = 1..8 bytes: the offset that turns an unsigned
-# big-endian reading into its two's-complement value.
-_TWOS_COMPLEMENT_BASE = [str(2 ** (8 * n)) for n in range(1, 9)]
-
-
 def base64_decimal(text: str | Column, scale: int = 2, precision: int = 12) -> Column:
     """Base64 of a big-endian two's-complement integer, divided by 10**scale.
 
     This is how a ``NUMERIC(p, s)`` column travels in a change record.  The
-    conversion is exact for up to 8 bytes; longer, empty or undecodable text
-    gives null, as does a value that overflows ``DECIMAL(precision, scale)``.
+    conversion is exact for all of its up to 38 digits.  Empty or undecodable
+    text gives null, as does a value beyond ``DECIMAL(precision, scale)``.
     """
-    raw = F.try_to_binary(_col(text), F.lit("base64"))
-    n = F.octet_length(raw)
-    hx = F.hex(raw)
-    unsigned = F.conv(hx, 16, 10).cast("decimal(20,0)")
-    bases = F.array(*[F.lit(v).cast("decimal(20,0)") for v in _TWOS_COMPLEMENT_BASE])
-    negative = F.substring(hx, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    signed = F.when(negative, unsigned - F.element_at(bases, n)).otherwise(unsigned)
-    value = signed.cast("decimal(38,0)") / F.lit(10 ** scale).cast("decimal(38,0)")
-    ok = (n >= 1) & (n <= 8)
-    return F.when(ok, value.try_cast(f"decimal({precision},{scale})"))
+    raw = F.hex(F.try_to_binary(_col(text), F.lit("base64")))
+    # Leading bytes that only repeat the sign say nothing.
+    digits = F.regexp_replace(raw, "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
+    negative = F.substring(digits, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
+    # The magnitude of a negative number is its complement plus one.
+    flipped = F.when(negative, F.translate(digits, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(digits)
+    padded = F.lpad(flipped, 32, "0")
+    value = F.when(negative, F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)")
+    for i in range(4):
+        part = F.conv(F.substring(padded, 1 + 8 * i, 8), 16, 10).cast("decimal(10,0)")
+        value = F.try_add(value, F.try_multiply(part, F.lit(str(2 ** (96 - 32 * i))).cast("decimal(29,0)")).cast("decimal(38,0)")).cast("decimal(38,0)")
+    shifted = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), value.cast("string"), F.lit(f"E-{scale}"))
+    fits = (F.length(digits) > 0) & (F.length(digits) <= 32)
+    return F.when(fits, shifted.try_cast(f"decimal({precision},{scale})"))

@@ -115,6 +115,7 @@ def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id
         F.col("_source.ts_ms").alias("_ts_ms"),
         epoch_millis_to_timestamp(F.col("_source.ts_ms")).alias("_ts"),
         F.concat(F.col("_source.schema"), F.lit("."), F.col("_source.table")).alias("_table"),
+        F.col("_source.table").alias("_table_name"),
         F.col("_source.db").alias("_db"),
         F.when(is_change, image_col).alias("image"),
         F.coalesce(is_change, F.lit(False)).alias("_is_change"),

@@ -63,11 +63,8 @@ def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return base
-    return max(base, min(1_000_000, -(-size // slice_bytes)))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(base, -(-size // slice_bytes))
 
 
 def ordered_scan(df: DataFrame, by: list[str], order: list[str], scan: Scan,

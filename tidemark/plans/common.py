@@ -16,7 +16,7 @@ from tidemark.operators.envelope import (
     distinct_changes,
     parse_changes,
 )
-from tidemark.sources.topics import read_records, read_topic, spread
+from tidemark.sources.topics import read_records, read_topic
 
 USERS_TOPIC = "postgres.public.users"
 SALES_TOPIC = "postgres.public.sales"
@@ -52,14 +52,14 @@ def positions(df: DataFrame) -> DataFrame:
 
 def topic_records(spark: SparkSession, base_dir: str,
                   topics: tuple[str, ...] | str | None = None) -> DataFrame:
-    """Stored records of the given topics (all when None), spread over all task slots."""
+    """Stored records of the given topics (all when None)."""
     if topics is None:
         df = read_records(spark, base_dir)
     elif isinstance(topics, str):
         df = read_topic(spark, base_dir, topics)
     else:
         df = read_records(spark, base_dir).where(F.col("topic").isin(*topics))
-    return spread(df)
+    return df
 
 
 def topic_changes(spark: SparkSession, base_dir: str, topics, image: T.DataType,

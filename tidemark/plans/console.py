@@ -122,8 +122,8 @@ def account_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts linked through a shared email or shared source credentials,
     taken transitively (connected components)."""
     users = _users(spark, base_dir).select("id", normalized_text(F.col("email")).alias("_email"))
-    by_email = star_edges(users.where(F.col("_email") != ""), "_email", "id")
-    conns = _connections(spark, base_dir).where(F.col("user_id").isNotNull())
+    by_email = star_edges(users, "_email", "id")
+    conns = _connections(spark, base_dir).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     cred = F.struct(normalized_text(F.col("host")).alias("h"), F.col("port").alias("p"),
                     F.col("db_name").alias("d"), F.col("db_user").alias("u"),
                     F.col("password").alias("w"))
@@ -177,22 +177,32 @@ def connection_config_audit(spark: SparkSession, base_dir: str) -> DataFrame:
                     rule_reasons(rules).alias("mismatches"))
 
 
-def _mask_tree(node):
+class _Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def _masked_json(node) -> str:
+    if isinstance(node, _Number):
+        return str(node)
     if isinstance(node, dict):
-        return {k: (MASK if k.lower().endswith("password") else _mask_tree(v)) for k, v in node.items()}
+        return "{" + ",".join(_masked_json(k) + ":" + _masked_json(MASK if k.lower().endswith("password") else v)
+                              for k, v in node.items()) + "}"
     if isinstance(node, list):
-        return [_mask_tree(v) for v in node]
-    return node
+        return "[" + ",".join(map(_masked_json, node)) + "]"
+    text = json.dumps(node, ensure_ascii=False)
+    # A lone surrogate cannot be written as UTF-8 and stays escaped.
+    return json.dumps(node) if any("\ud800" <= c <= "\udfff" for c in text) else text
 
 
 def _mask_text(text):
     if text is None:
         return None
     try:
-        tree = json.loads(text)
+        return _masked_json(json.loads(text, parse_int=_Number, parse_float=_Number))
+    except RecursionError:
+        return json.dumps(MASK)  # too deep to look through
     except ValueError:
         return text
-    return json.dumps(_mask_tree(tree), ensure_ascii=False, separators=(",", ":"))
 
 
 @F.pandas_udf(T.StringType())

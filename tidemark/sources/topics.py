@@ -36,20 +36,6 @@ def topic_matches(pattern: str, column: str = "topic") -> Column:
     return F.col(column).rlike(f"^(?:{pattern})$")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the scan yields fewer splits.
-
-    Parsing JSON dominates these jobs, so a log stored in a few large row
-    groups would otherwise parse in a few tasks.  The check is on the plan
-    (no job runs); with as many splits as slots the frame is returned as is,
-    which is the normal case for a large log.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_records(spark: SparkSession, base_dir: str, table: str = "topic_records") -> DataFrame:
     """All stored records of a log, with the record schema."""
     return spark.read.parquet(table_path(base_dir, table)).select(*RECORD_COLUMNS)

@@ -17,7 +17,7 @@ from tidemark.streaming.runner import BatchSink
 
 def merge_statement(target: str, staging: str, key: list[str], columns: list[str],
                     delete_flag: str | None = None) -> str:
-    on = " AND ".join(f"t.{k} = s.{k}" for k in key)
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in key)
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in key)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
