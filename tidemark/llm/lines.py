@@ -6,11 +6,11 @@ pass.  Only lines that the second filter suspects are counted exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +72,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     document, repeated ones too.  A filter has 2**filter_size bits; a crowded
     one only sends more lines to the exact count.
     """
+    spark = docs.sparkSession
     keyed = with_keys(docs.select(id_col, text_col), id_col, text_col) \
         .select("__doc", "__text_hash", F.col(text_col).alias("text"))
 
@@ -102,54 +103,63 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     docs = docs.drop("n_lines", "n_dropped")
     few = [] if keep_first else shared.select("key_a", "key_b").limit(BROADCAST_KEYS + 1).toArrow()
     if not keep_first and len(few) <= BROADCAST_KEYS:
-        return _cut(docs, text_col, _find_shared(docs, few, min_chars)(text_col))
+        return _unpack(docs.withColumn("__cut", _drop_shared(spark, few, min_chars)(text_col)), text_col)
     # With first occurrences to spare, or more keys than fit a broadcast, the lines meet their keys in a join.
     gone = lines.join(shared, ["key_a", "key_b"])
     if keep_first:
         gone = gone.where(F.struct("__doc", "__text_hash", "line") != F.col("first"))
     found = gone.select("__doc", "__text_hash", F.col("line").alias("__line"))
-    return _cut(attach(with_keys(docs, id_col, text_col), found, "__line"), text_col, F.col("__line")).drop("__line")
+    numbered = attach(with_keys(docs, id_col, text_col), found, "__line")
+    return _unpack(numbered.withColumn("__cut", _drop_numbered(text_col, "__line")).drop("__line"), text_col)
 
 
-def _find_shared(docs: DataFrame, shared: pa.Table, min_chars: int):
-    """A function of texts that lists the numbers of their lines with a shared key."""
+def _unpack(cut: DataFrame, text_col: str) -> DataFrame:
+    return cut.withColumns({text_col: F.col("__cut.text"), "n_lines": F.col("__cut.n_lines"),
+                            "n_dropped": F.col("__cut.n_dropped")}).drop("__cut")
+
+
+def _without(texts: pa.Array, row: np.ndarray, number: np.ndarray) -> pa.Array:
+    """Texts without their numbered lines; ``row`` is sorted.  Only texts that lose lines are taken apart."""
+    texts = pc.fill_null(texts, "")
+    changed, first, count = np.unique(row, return_index=True, return_counts=True)
+    kept = []
+    for text, at, size in zip(texts.take(pa.array(changed)), first, count, strict=True):
+        gone = set(number[at:at + size].tolist())
+        kept.append("\n".join(p for i, p in enumerate(text.as_py().split("\n")) if i not in gone))
+    mask, dropped = np.zeros(len(texts), bool), np.zeros(len(texts), np.int64)
+    mask[changed], dropped[changed] = True, count
+    size = pc.add(pc.count_substring(texts, "\n").cast(pa.int64()), 1)
+    return pa.StructArray.from_arrays([pc.replace_with_mask(texts, pa.array(mask), pa.array(kept, texts.type)), size, pa.array(dropped)],
+                                      ["text", "n_lines", "n_dropped"])
+
+
+CUT = "struct<text:string,n_lines:bigint,n_dropped:bigint>"
+
+
+@F.arrow_udf(CUT)
+def _drop_numbered(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    return _without(texts, pc.list_parent_indices(numbers).to_numpy(), pc.list_flatten(numbers).to_numpy())
+
+
+def _drop_shared(spark: SparkSession, shared: pa.Table, min_chars: int) -> Callable[[str], Column]:
+    """A function that drops the lines with a shared key from texts."""
     a, b = (shared.column(i).to_numpy().view(np.uint64) for i in (0, 1))
     order = np.argsort(a)
-    keys = docs.sparkSession.sparkContext.broadcast((a[order], b[order]))
+    keys = spark.sparkContext.broadcast((a[order], b[order]))
 
-    @F.arrow_udf("array<int>")
-    def find(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(CUT)
+    def drop(texts: pa.Array) -> pa.Array:
         first, second = keys.value
-        count, found = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
+        rows, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for row0, offsets, data in text_slices(texts) if len(first) else ():
             text, number, a, b = line_keys(offsets, data, min_chars)
             at = np.minimum(np.searchsorted(first, a), len(first) - 1)
             hit = (first[at] == a) & (second[at] == b)
-            np.add.at(count, row0 + text[hit], 1)
-            found.append(number[hit].astype(np.int32))
-        return pa.ListArray.from_arrays(np.cumsum(np.append(0, count)).astype(np.int32), np.concatenate(found))
-
-    return find
-
-
-def _cut(docs: DataFrame, text_col: str, numbers: Column) -> DataFrame:
-    """Drop the numbered lines of each text and count them."""
-
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, drop in zip(texts, found, strict=True):
-            text = text or ""
-            size = text.count("\n") + 1
-            if drop is not None and len(drop):
-                gone = set(drop.tolist())
-                text = "\n".join(p for i, p in enumerate(text.split("\n")) if i not in gone)
-            out.append((text, size, 0 if drop is None else len(drop)))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
-
-    return docs.withColumn("__cut", cut(text_col, numbers)).withColumns({
-        text_col: F.col("__cut.text"), "n_lines": F.col("__cut.n_lines"),
-        "n_dropped": F.col("__cut.n_dropped")}).drop("__cut")
+            rows.append(row0 + text[hit])
+            numbers.append(number[hit])
+        return _without(texts, np.concatenate(rows), np.concatenate(numbers))
+
+    return drop
 
 
 def line_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
