@@ -17,13 +17,20 @@ from tidemark.session import new_run_dir
 from tidemark.sources.tables import load_table
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches: documents can be long, and workers share an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter."""
+    small_batches(spark)
     return language.predict(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten documents or more share."""
+    small_batches(spark)
     return lines.drop_shared_lines(docs, min_docs=10).select(*docs.columns)
 
 
@@ -32,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words belong to no group and stay.
     """
+    small_batches(spark)
     first = jaccard.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
         .select(F.col("doc_id").alias("__kept")).distinct()
     text = F.xxhash64(F.coalesce("text", F.lit("")))
@@ -41,12 +49,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
+    small_batches(spark)
     marked = decontamination.mark_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
     return marked.where(~F.col("contaminated")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to."""
+    small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encode_texts(docs, path).select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")
 
