@@ -178,7 +178,7 @@ def test_merge_statement_and_snapshot(spark):
     from tidemark.sources.jdbc import snapshot_table
     from tidemark.streaming.jdbc_sink import merge_statement
     sql = merge_statement("totals", "totals_staging", ["productID"], ["productID", "totalSales"], "gone")
-    assert sql.startswith("MERGE INTO totals t USING totals_staging s ON (t.productID = s.productID)")
+    assert sql.startswith("MERGE INTO totals t USING totals_staging s ON ((t.productID = s.productID OR (t.productID IS NULL AND s.productID IS NULL)))")
     assert "WHEN MATCHED AND s.gone THEN DELETE" in sql and "INSERT (productID, totalSales)" in sql
     snap = snapshot_table(spark.createDataFrame([(1, "a")], "id long, n string"), "public.users",
                           at="2026-03-01 00:00:00").first()
