@@ -136,9 +136,12 @@ def _without(texts: pa.Array, row: np.ndarray, number: np.ndarray) -> pa.Array:
 CUT = "struct<text:string,n_lines:bigint,n_dropped:bigint>"
 
 
-@F.arrow_udf(CUT)
-def _drop_numbered(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    return _without(texts, pc.list_parent_indices(numbers).to_numpy(), pc.list_flatten(numbers).to_numpy())
+def _drop_numbered(text_col: str, numbers_col: str) -> Column:
+    @F.arrow_udf(CUT)
+    def drop(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return _without(texts, pc.list_parent_indices(numbers).to_numpy(), pc.list_flatten(numbers).to_numpy())
+
+    return drop(text_col, numbers_col)
 
 
 def _drop_shared(spark: SparkSession, shared: pa.Table, min_chars: int) -> Callable[[str], Column]:
