@@ -64,7 +64,7 @@ def slice_count(df: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= 1 << 62:  # what the optimizer says when it has no estimate
+    if size >= 1 << 56:  # the optimizer has no estimate: it assumes a share of the greatest long
         return base
     return max(base, -(-size // slice_bytes))
 
