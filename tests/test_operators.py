@@ -15,7 +15,7 @@ from tidemark.operators.changes import apply_changes, capture_changes, latest_by
 from tidemark.operators.envelope import USERS_IMAGE, changes_only, parse_changes
 from tidemark.operators.logstats import roll_files
 from tidemark.operators.ordered import Scan, ordered_scan
-from tidemark.operators.quality import reject_change_records
+from tidemark.operators.quality import split_tagged, tag_change_records
 from tidemark.sources.topics import RECORD_SCHEMA, topic_matches
 from tidemark.streaming.pipelines import LEGACY_DEFAULTS, fill_defaults
 
@@ -58,7 +58,8 @@ def test_type_strict_id_and_case_sensitive_names(spark):
 def test_rejections_have_reasons(spark):
     vals = [b"\xff\xfe", "[1]", env("q", after={"id": 1}), env("c", after="x"), env("c", after={"email": "a"}),
             env("d", before={"id": 4}), env("u", after={"id": 5})]
-    _, rej = reject_change_records(records(spark, vals))
+    recs = records(spark, vals)
+    _, rej = split_tagged(tag_change_records(recs), recs.columns)
     got = {r.offset: (r.reason, r.raw_text is None) for r in rej.collect()}
     assert got == {0: ("not_utf8", True), 1: ("not_json", False), 2: ("bad_envelope", False),
                    3: ("bad_envelope", False), 4: ("null_id", False)}

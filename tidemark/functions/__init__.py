@@ -5,6 +5,7 @@ from tidemark.functions.wire import (
     epoch_micros_to_timestamp,
     epoch_millis_to_timestamp,
     utf8_text,
+    is_json,
     is_utf8,
     json_is_object,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "epoch_micros_to_timestamp",
     "epoch_millis_to_timestamp",
     "utf8_text",
+    "is_json",
     "is_utf8",
     "json_is_object",
     "uuid_key",

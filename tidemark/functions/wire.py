@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: str | Column) -> Column:
@@ -20,9 +21,34 @@ def utf8_text(binary: str | Column) -> Column:
     return F.try_validate_utf8(_col(binary).cast("string"))
 
 
+def strict_json(text: str | Column, kind: T.DataType | None = None) -> Column:
+    """A struct with ``whole``, ``end`` and the parsed ``value`` of type ``kind``.
+
+    The text is exactly one JSON value if and only if ``end`` equals ``whole``.
+    Spark's own parser also takes truncated texts and texts with something
+    behind the value, so the text is wrapped in an object whose last member is
+    a hash of the text: only a complete value lets the parser reach it.
+    """
+    text = _col(text)
+    whole = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), whole.cast("string"), F.lit("}"))
+    schema = T.StructType([T.StructField("end", T.LongType())])
+    if kind:
+        schema = schema.add("value", kind)
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    value = [parsed["value"].alias("value")] if kind else []
+    return F.struct(whole.alias("whole"), parsed["end"].alias("end"), *value)
+
+
+def is_json(text: str | Column) -> Column:
+    """True when the text is exactly one JSON value, false otherwise and for null."""
+    parsed = strict_json(text)
+    return F.coalesce(parsed["end"] == parsed["whole"], F.lit(False))
+
+
 def json_is_object(text: str | Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is exactly one JSON object, false otherwise and for null."""
+    return F.coalesce(F.ltrim(F.translate(_col(text), "\t\r\n", "   ")).startswith("{"), F.lit(False)) & is_json(text)
 
 
 def epoch_micros_to_timestamp(c: str | Column) -> Column:

@@ -9,7 +9,8 @@ delete; ``source.lsn`` orders all changes of one database.
 Parsing uses ``from_json`` with a fixed schema: one streaming JSON pass per
 record on the JVM, unknown members (including the large embedded schema) are
 skipped, and a member of the wrong JSON type becomes null without losing the
-rest of the row.
+rest of the row.  A value that is cut short, or has anything behind its
+object, is no envelope and gives none of its fields.
 """
 
 from __future__ import annotations
@@ -18,7 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.wire import epoch_micros_to_timestamp, epoch_millis_to_timestamp, utf8_text
+from tidemark.functions.wire import (
+    epoch_micros_to_timestamp,
+    epoch_millis_to_timestamp,
+    strict_json,
+    utf8_text,
+)
 
 CHANGE_OPS = ("r", "c", "u", "d")
 
@@ -88,21 +94,25 @@ def envelope_schema(image: T.DataType) -> T.StructType:
 def parse_envelopes(records: DataFrame, image: T.DataType,
                     keep: tuple[str, ...] = ("key",)) -> DataFrame:
     """Record position, ``keep`` columns, ``_tombstone``, ``_text`` (the value as
-    UTF-8) and ``_j``, the value parsed once under :func:`envelope_schema`."""
+    UTF-8) and ``_j``, the value parsed once under :func:`envelope_schema` (null
+    unless it is exactly one JSON object)."""
     text = utf8_text("value")
     cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
     kept = [c for c in keep if c in records.columns and c not in cols]
-    return pin(records.select(*cols, *kept, F.col("value").isNull().alias("_tombstone"),
-                              text.alias("_text"), F.from_json(text, envelope_schema(image)).alias("_j")),
-               "_j")
+    parsed = pin(records.select(*cols, *kept, F.col("value").isNull().alias("_tombstone"),
+                                text.alias("_text"), strict_json(text, envelope_schema(image)).alias("_p")),
+                 "_p")
+    return parsed.withColumn("_j", F.when(F.col("_p.end") == F.col("_p.whole"), F.col("_p.value"))).drop("_p")
 
 
 def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id") -> DataFrame:
     """Change columns from the output of :func:`parse_envelopes`."""
     wrapped = F.col("_j.payload").isNotNull()
+    # A payload that is null or no object leaves nothing to read.
+    unusable = F.col("_text").contains('"payload"') & F.array_contains(F.json_object_keys("_text"), "payload")
 
     def pick(field: str) -> Column:
-        return F.when(wrapped, F.col(f"_j.payload.{field}")).otherwise(F.col(f"_j.{field}"))
+        return F.when(wrapped, F.col(f"_j.payload.{field}")).when(~unusable, F.col(f"_j.{field}"))
 
     base = [c for c in parsed.columns if c not in ("_j", "_text")]
     out = parsed.select(*base, pick("op").alias("_op"), pick("source").alias("_source"),

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from tidemark.operators.envelope import (
     SALES_IMAGE,
-    SHIPMENTS_IMAGE,
     USERS_IMAGE,
     changes_only,
     distinct_changes,
@@ -77,7 +76,3 @@ def users_changes(spark: SparkSession, base_dir: str, distinct: bool = True) ->
 def sales_changes(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
     ch = topic_changes(spark, base_dir, SALES_TOPIC, SALES_IMAGE)
     return distinct_changes(ch) if distinct else ch
-
-
-def shipments_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic_changes(spark, base_dir, SHIPMENTS_TOPIC, SHIPMENTS_IMAGE, key="shipment_id")

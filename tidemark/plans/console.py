@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.wire import json_is_object
-
 from tidemark.operators.components import connected_components, star_edges
-from tidemark.operators.quality import rule_reasons
+from tidemark.operators.quality import rule_reasons, write_split
 from tidemark.operators.relations import (
     attach_parent,
     find_duplicate_keys,
@@ -24,6 +23,7 @@ from tidemark.operators.relations import (
     lookup_by_key,
     nest_children,
 )
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import load_table
 
 MASK = "********"
@@ -94,10 +94,18 @@ def console_user_rules(users: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     return u, rules
 
 
-def console_user_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    u, rules = console_user_rules(_users(spark, base_dir))
-    tagged = u.select("id", rule_reasons(rules).alias("reasons"))
-    return tagged.where(F.size("reasons") > 0)
+def console_user_validation(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Accounts that break the declared table rules, each with its sorted reasons.
+
+    The new folder ``run`` (by default one under the shared folder) receives
+    the valid accounts and, with their reasons, the quarantined ones; see
+    :func:`tidemark.operators.quality.write_split`.
+    """
+    users = _users(spark, base_dir)
+    u, rules = console_user_rules(users)
+    tagged = u.select(*users.columns, rule_reasons(rules).alias("reasons"))
+    rejected = write_split(tagged, F.size("reasons") > 0, run or new_run_dir(spark, "console_user_validation"))
+    return rejected.select("id", "reasons")
 
 
 def connections_per_adapter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.wire import json_is_object
+from tidemark.functions.wire import is_json, json_is_object
 
 from tidemark.functions.wire import is_utf8, utf8_text
 from tidemark.operators.catalog import schema_catalog
@@ -187,7 +187,7 @@ def malformed_records_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = topic_records(spark, base_dir).where(F.col("value").isNotNull())
     text = utf8_text("value")
     bad_utf8 = ~is_utf8("value")
-    malformed = bad_utf8 | F.try_parse_json(text).isNull()
+    malformed = ~is_json(text)
     probe = F.struct(malformed.alias("bad"), bad_utf8.alias("not_utf8"))
     flagged = positions(pin(recs.select(*POSITION, probe.alias("_p")), "_p").where("_p.bad")
                         .select(*POSITION, F.col("_p.not_utf8").alias("_not_utf8")))

@@ -10,8 +10,9 @@ from tidemark.functions.keys import uuid_key
 from tidemark.operators.changes import apply_changes, state_as_of
 from tidemark.operators.envelope import users_row
 from tidemark.operators.ordered import Scan, ordered_scan
-from tidemark.operators.quality import reject_change_records
+from tidemark.operators.quality import tag_change_records, write_split
 from tidemark.operators.envelope import USERS_IMAGE
+from tidemark.session import new_run_dir
 from tidemark.plans.common import (
     USERS_TOPIC,
     epoch_ms,
@@ -114,10 +115,17 @@ def unwrap_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.dropDuplicates(["_partition", "_offset"])
 
 
-def validate_user_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users records set aside as unreadable or keyless, with reason and raw text."""
-    recs = topic_records(spark, base_dir, USERS_TOPIC)
-    _, rejected = reject_change_records(recs.where(F.col("value").isNotNull()))
+def validate_user_records(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Users records set aside as unreadable or keyless, with reason and raw text.
+
+    The new folder ``run`` (by default one under the shared folder) receives
+    the valid records unchanged and the quarantined ones; see
+    :func:`tidemark.operators.quality.write_split`.
+    """
+    recs = topic_records(spark, base_dir, USERS_TOPIC).where(F.col("value").isNotNull())
+    tagged = tag_change_records(recs).select(*recs.columns, "reason", "raw_text")
+    rejected = write_split(tagged.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text"))),
+                           F.col("reason").isNotNull(), run or new_run_dir(spark, "validate_user_records"))
     return rejected.select("partition", "offset", "reason", "raw_text").dropDuplicates(["partition", "offset"])
 
 
