@@ -8,7 +8,7 @@ from decimal import Context
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.wire import base64_decimal
+from tidemark.functions.wire import base64_decimal, mark_fractions, unmark, utc_day, utc_hour
 from tidemark.plans.console import MASK, _mask_text
 from tidemark.sources.topics import RECORD_SCHEMA
 from tidemark.streaming.jdbc_sink import merge_statement
@@ -54,3 +54,73 @@ def test_archive_and_sync_keep_values(spark, tmp_path):
     assert [tuple(r) for r in got] == [(5, int(when.timestamp()) * 1_000_000 + 123456)]
     sync_tables_sink(str(tmp_path / "s"))(rows, 0)
     assert [r.table_name for r in spark.read.parquet(str(tmp_path / "s")).collect()] == ["a.b"]
+
+
+def test_number_text_survives_parsing(spark):
+    # Made-up rows: numbers that doubles would rewrite, and texts that only look like numbers.
+    row = r'{"a":0.12345678901234567890,"b":{"c":[1.50,-2e3,7,"1.5 \" 2.5"]},"d":"x 1.50","e":1e3,"f":12345678901234567890,"g":-0.0}'
+    broken = ['{"a":1.2.3}', '{"a":01.5}', '{"a":1.}', '{"a":1.5', '{"a":"1.5}']
+    df = spark.createDataFrame([(row,), *((t,) for t in broken), ('{"a":"' + r"\"1.5" * 20_000 + '"}',)], "t string")
+    schema = "a string, b string, d string, e string, f string, g string"
+    got = df.select(F.from_json(mark_fractions("t"), schema).alias("r")).select(*(unmark(f"r.{c}").alias(c) for c in "abdefg")).collect()
+    assert tuple(got[0]) == ("0.12345678901234567890", r'{"c":[1.50,-2e3,7,"1.5 \" 2.5"]}', "x 1.50", "1e3", "12345678901234567890", "-0.0")
+    assert [r.a for r in got[1:4]] == [None] * 3
+    assert got[-1].a == '"1.5' * 20_000
+
+
+def test_synced_rows_keep_number_text(spark, tmp_path):
+    from tidemark.streaming.pipelines import sync_tables_sink
+
+    source = '"source":{"db":"d","schema":"s","table":"t","lsn":9,"ts_ms":1}'
+    image = '{"id":1,"x":0.12345678901234567890,"y":1.50}'
+    # Made-up changes, bare and under a payload.
+    values = ['{"op":"c","after":%s,%s}' % (image, source),
+              '{"schema":{"v":1.0},"payload":{"op":"c","after":%s,%s}}' % (image.replace('"id":1', '"id":2'), source)]
+    when = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(None, v.encode(), "t", 0, i, when, 0) for i, v in enumerate(values)], RECORD_SCHEMA)
+    sync_tables_sink(str(tmp_path))(rows, 0)
+    got = {r.id: r.row_json for r in spark.read.parquet(str(tmp_path)).collect()}
+    assert got == {1: image, 2: image.replace('"id":1', '"id":2')}
+
+
+def test_text_members_of_another_type_are_null(spark):
+    from tidemark.operators.envelope import SALES_IMAGE, parse_changes
+
+    # Made-up changes: an amount that is a number must not be decoded as base64.
+    images = ['{"id":1,"productID":2,"amount":1234,"currency":7}', '{"id":1,"productID":2,"amount":"BNI=","currency":"EUR"}',
+              '{"id":1,"productID":2,"amount":{"a":1},"currency":null}']
+    values = [f'{{"op":"c","before":null,"after":{i},"source":{{"lsn":1}}}}'.encode() for i in images]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "value binary, offset long")
+    got = parse_changes(df, SALES_IMAGE).orderBy("offset").select("before", "image.*", base64_decimal("image.amount").alias("n")).collect()
+    assert [(r.before, r.id, r.amount, r.currency, r.n and str(r.n)) for r in got] == [
+        (None, 1, None, None, None), (None, 1, "BNI=", "EUR", "12.34"), (None, 1, None, None, None)]
+
+
+def test_days_and_hours_are_utc_in_any_session_zone(spark):
+    df = spark.createDataFrame([(1772330400123456,), (-1,), (None,)], "us long").select(F.timestamp_micros("us").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = df.select(utc_day("t").cast("string"), F.unix_seconds(utc_hour("t"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in got] == [("2026-03-01", 1772330400 // 3600 * 3600), ("1969-12-31", -3600), (None, None)]
+
+
+def test_changed_totals_are_published(spark, tmp_path):
+    from tidemark.streaming.pipelines import SALES_REPLICA_SCHEMA, TOTALS_SCHEMA, product_totals_sink
+    from tidemark.streaming.tables import ensure_table
+
+    def batch(op, lsn):
+        image = {"id": 1, "productID": 5, "amount": encoded(1234)}
+        value = {"op": op, "before" if op == "d" else "after": image, "source": {"lsn": lsn}}
+        return spark.createDataFrame([(json.dumps(value).encode(), lsn)], "value binary, offset long")
+
+    replica, totals, seen = str(tmp_path / "r"), str(tmp_path / "t"), []
+    ensure_table(spark, replica, SALES_REPLICA_SCHEMA)
+    ensure_table(spark, totals, TOTALS_SCHEMA)
+    sink = product_totals_sink(replica, totals, lambda rows, i: seen.extend((i, r.productID, str(r.totalSales), r.removed) for r in rows.collect()))
+    for batch_id, op in enumerate("cd"):
+        sink(batch(op, batch_id + 1), batch_id)
+    sink(batch("d", 2), 1)  # the same batch replayed
+    assert seen == [(0, 5, "12.34", False), (1, 5, "0.00", True), (1, 5, "0.00", True)]

@@ -51,6 +51,44 @@ def json_is_object(text: str | Column) -> Column:
     return F.coalesce(F.ltrim(F.translate(_col(text), "\t\r\n", "   ")).startswith("{"), F.lit(False)) & is_json(text)
 
 
+# Stands around marked numbers; Unicode reserves it for use inside programs.
+MARK = "\ufdd0"
+# Texts, whole numbers and all between them; then a number with a fraction or an exponent.
+FRACTIONS = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?(?:0|[1-9][0-9]*+)(?![-+.eE0-9]))*+)'
+             r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?![-+.eE0-9])')
+
+
+def mark_fractions(json_text: str | Column) -> Column:
+    """JSON text whose numbers with a fraction or exponent are marked strings.
+
+    Spark's parser reads such numbers as doubles, even for a text column, and
+    so rewrites them.  As strings they keep every digit; :func:`unmark` gives
+    them back as they were written.
+    """
+    return F.regexp_replace(_col(json_text), FRACTIONS, f'$1"{MARK}$2{MARK}"')
+
+
+def unmark(text: str | Column) -> Column:
+    """Text parsed from :func:`mark_fractions`, with its numbers as first written."""
+    return F.regexp_replace(_col(text), f'"?{MARK}"?', "")
+
+
+def variant_text(value: str | Column) -> Column:
+    """A variant's text if it is a string, null for any other type."""
+    value = _col(value)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def utc_day(instant: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86400).cast("int"))
+
+
+def utc_hour(instant: str | Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(instant)) / 3600) * 3600)
+
+
 def epoch_micros_to_timestamp(c: str | Column) -> Column:
     return F.timestamp_micros(_col(c))
 

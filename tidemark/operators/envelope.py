@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 from tidemark.functions.wire import (
     epoch_micros_to_timestamp,
     epoch_millis_to_timestamp,
+    mark_fractions,
     strict_json,
+    unmark,
     utf8_text,
+    variant_text,
 )
 
 CHANGE_OPS = ("r", "c", "u", "d")
@@ -54,12 +57,13 @@ USERS_IMAGE = T.StructType([
     T.StructField("timezone", T.StringType()),
 ])
 
+# Members read as variants become text, or null if they hold anything but a string.
 SALES_IMAGE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("productID", T.LongType()),
-    T.StructField("amount", T.StringType()),
+    T.StructField("amount", T.VariantType()),
     T.StructField("sold_at", T.LongType()),
-    T.StructField("currency", T.StringType()),
+    T.StructField("currency", T.VariantType()),
 ])
 
 SHIPMENTS_IMAGE = T.StructType([
@@ -94,9 +98,11 @@ def envelope_schema(image: T.DataType) -> T.StructType:
 def parse_envelopes(records: DataFrame, image: T.DataType,
                     keep: tuple[str, ...] = ("key",)) -> DataFrame:
     """Record position, ``keep`` columns, ``_tombstone``, ``_text`` (the value as
-    UTF-8) and ``_j``, the value parsed once under :func:`envelope_schema` (null
+    UTF-8, its fractions marked if images stay text) and ``_j``, the value parsed once under :func:`envelope_schema` (null
     unless it is exactly one JSON object)."""
     text = utf8_text("value")
+    if isinstance(image, T.StringType):
+        text = mark_fractions(text)
     cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
     kept = [c for c in keep if c in records.columns and c not in cols]
     parsed = pin(records.select(*cols, *kept, F.col("value").isNull().alias("_tombstone"),
@@ -114,9 +120,20 @@ def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id
     def pick(field: str) -> Column:
         return F.when(wrapped, F.col(f"_j.payload.{field}")).when(~unusable, F.col(f"_j.{field}"))
 
+    def row(field: str) -> Column:
+        """A row image with its exact texts."""
+        found = pick(field)
+        if isinstance(image, T.StringType):
+            return unmark(found)
+        if not any(isinstance(f.dataType, T.VariantType) for f in image):
+            return found
+        return F.when(found.isNotNull(), F.struct(*(
+            (variant_text(found[f.name]) if isinstance(f.dataType, T.VariantType) else found[f.name]).alias(f.name)
+            for f in image)))
+
     base = [c for c in parsed.columns if c not in ("_j", "_text")]
     out = parsed.select(*base, pick("op").alias("_op"), pick("source").alias("_source"),
-                        pick("before").alias("before"), pick("after").alias("after"))
+                        row("before").alias("before"), row("after").alias("after"))
     is_change = F.col("_op").isin(*CHANGE_OPS)
     image_col = F.when(F.col("_op") == "d", F.col("before")).otherwise(F.col("after"))
     out = out.select(

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from tidemark.functions.wire import (
     base64_decimal,
     epoch_micros_to_timestamp,
+    mark_fractions,
+    unmark,
     utf8_text,
 )
 
@@ -42,8 +44,9 @@ def project_as_text(records: DataFrame, fields: list[str]) -> DataFrame:
     compact JSON, unlisted fields are dropped.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = parse_json(decode_value(records), "value_text", schema, "_row")
-    return flatten_struct(parsed.drop("value_text"), "_row")
+    marked = decode_value(records).withColumn("value_text", mark_fractions("value_text"))
+    rows = flatten_struct(parse_json(marked, "value_text", schema, "_row").drop("value_text"), "_row")
+    return rows.withColumns({f: unmark(f) for f in fields})
 
 
 # Wire encodings a change record uses for typed source columns.

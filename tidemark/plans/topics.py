@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.wire import is_json, json_is_object
-
-from tidemark.functions.wire import is_utf8, utf8_text
+from tidemark.functions.wire import (
+    is_json,
+    is_utf8,
+    json_is_object,
+    utc_day,
+    utc_hour,
+    utf8_text,
+)
 from tidemark.operators.catalog import schema_catalog
 from tidemark.operators.envelope import (
     SHIPMENTS_IMAGE,
@@ -150,7 +155,7 @@ def change_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     p = parse_changes(topic_records(spark, base_dir), KEY_IMAGE, key=None, keep=())
     kind = (F.when(F.col("_tombstone"), F.lit("tombstone"))
             .when(F.col("_is_change"), F.col("_op")).otherwise(F.lit("other")))
-    once = positions(p.select(*POSITION, F.date_trunc("hour", "timestamp").alias("hour"), kind.alias("kind")))
+    once = positions(p.select(*POSITION, utc_hour("timestamp").alias("hour"), kind.alias("kind")))
     return once.groupBy("topic", "hour", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -169,7 +174,7 @@ def replication_lag_percentiles(spark: SparkSession, base_dir: str, accuracy: in
 def approx_distinct_keys_per_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct changed ids per topic and day."""
     ch = change_topic_changes(spark, base_dir)
-    return ch.groupBy("topic", F.to_date("_ts").alias("day")).agg(
+    return ch.groupBy("topic", utc_day("_ts").alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("keys"))
 
 
@@ -258,7 +263,7 @@ def change_rate_spikes(spark: SparkSession, base_dir: str, sigmas: float = 3.0)
     """Hours whose change count is more than ``sigmas`` deviations above the
     topic's mean over every hour from its first to its last change."""
     ch = distinct_changes(change_topic_changes(spark, base_dir).select("topic", "id", "_seq", "_ts"))
-    hourly = ch.groupBy("topic", F.date_trunc("hour", "_ts").alias("hour")).agg(
+    hourly = ch.groupBy("topic", utc_hour("_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"))
     span = hourly.groupBy("topic").agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     hours = span.select("topic", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR")))
@@ -305,7 +310,7 @@ def converter_mode_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     mode = (F.when(keys.isNull(), F.lit("invalid"))
             .when(F.array_contains(keys, "schema") & F.array_contains(keys, "payload"), F.lit("wrapped"))
             .otherwise(F.lit("bare")))
-    m = positions(recs.select(*POSITION, F.to_date("timestamp").alias("day"), mode.alias("_m")))
+    m = positions(recs.select(*POSITION, utc_day("timestamp").alias("day"), mode.alias("_m")))
     return m.groupBy("topic", "day").agg(
         F.count(F.when(F.col("_m") == "wrapped", 1)).alias("wrapped"),
         F.count(F.when(F.col("_m") == "bare", 1)).alias("bare"),
