@@ -52,3 +52,10 @@ def test_odd_rows(spark):
     rows = drop_repeated_passages(df, 20).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in rows) == [(0, 0, 0), (0, 30, 30), (1, 30, 0), (1, 30, 0)]
     assert drop_repeated_passages(df.limit(0), 20).collect() == []
+
+
+def test_repeated_rows_side_by_side(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text), (2, text)], "doc_id long, text string").coalesce(1)
+    rows = drop_repeated_passages(df, 20, sketch_bits=20).collect()
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in rows) == [(1, 0, text), (1, 0, text), (2, 30, ""), (2, 30, "")]

@@ -56,13 +56,17 @@ def merged_spans(codes: np.ndarray) -> list[tuple[int, int]]:
 
 
 def locally_later(order: tuple[np.ndarray, ...], content: np.ndarray) -> np.ndarray:
-    """Whether an earlier item of the same content stands in this slice.
+    """Whether the same content stands at an earlier place in this slice.
 
-    ``order`` holds the sort columns, most significant first.
+    ``order`` holds the columns that name an item's place, most significant
+    first.  Rows of a document that is stored more than once share their
+    places, so none of them is later than another.
     """
     ranked = np.lexsort((*order[::-1], content))
+    fresh = np.append(True, content[ranked[1:]] != content[ranked[:-1]])
+    first = ranked[np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))]
     later = np.zeros(len(content), bool)
-    later[ranked[1:]] = content[ranked[1:]] == content[ranked[:-1]]
+    later[ranked] = np.any([column[ranked] != column[first] for column in order], axis=0)
     return later
 
 
