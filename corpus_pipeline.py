@@ -23,9 +23,12 @@ def small_batches(spark: SparkSession) -> None:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter."""
+    """Add each document's language as ``lang_pred``; drop null texts and those without a letter.
+
+    Where no document has a label to learn from, all others stay, as ``und``.
+    """
     small_batches(spark)
-    return language.predict(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return language.predict(docs, language.fit(docs)).where(language.has_letter("text")).drop("score")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

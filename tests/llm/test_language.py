@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.language import fit, language_report, predict
+import corpus_pipeline
+from tidemark.llm.language import even_quota, fit, language_report, predict
 
 
 def test_held_out_accuracy(spark):
@@ -24,3 +25,25 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in predict(df, model).collect())
     assert {r.lang_pred for r in predict(df, fit(train.limit(0))).collect()} == {"und"}
     assert predict(df.limit(0), model).collect() == []
+
+
+def test_unknown_script_does_not_depend_on_the_batch(spark):
+    train = spark.createDataFrame([("the cat and the cat", "en"), ("the end of the end", "en"), ("der Hund und der Hund", "de")],
+                                  "text string, lang string")
+    df = spark.createDataFrame([(1, "кот"), (2, "the"), (3, "кот"), (4, "12")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.lang_pred for r in predict(df, fit(train)).collect()}
+    assert got == {1: "en", 2: "en", 3: "en", 4: "und"}
+
+
+def test_rare_language_is_learned(spark):
+    rows = [(f"the cat number {i} and the dog", "en") for i in range(3000)] + [("кот и кот и пёс", "ru")]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), fit_docs=60)
+    assert model.languages == ["en", "ru"]
+    assert even_quota([3000, 1, 40], 101) == 60
+    assert even_quota([3, 1], 101) == 3
+
+
+def test_corpus_without_labels_stays(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "кот", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 2]

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import byte_symbols, prefix_sums, span_hash, spans_where, text_slices
@@ -26,10 +26,30 @@ UNKNOWN = "und"
 
 
 class Model(NamedTuple):
-    """Sorted key hashes and their log frequency per language, for words (0) and each n-gram length."""
+    """Sorted key hashes and their log frequency per language, for words (0) and each n-gram length.
+
+    ``usual`` is the number of the language with the most labelled documents.
+    """
 
     languages: list[str]
     tables: dict[int, tuple[np.ndarray, np.ndarray]]
+    usual: int
+
+
+def has_letter(text: str) -> Column:
+    """Whether a text column holds a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\pL"), F.lit(False))
+
+
+def even_quota(sizes: list[int], total: int) -> int:
+    """The most rows to take of each group so that about ``total`` are taken; small groups leave theirs to others."""
+    left = total
+    for i, size in enumerate(sorted(sizes)):
+        quota = left // (len(sizes) - i)
+        if size > quota:
+            return max(1, quota)
+        left -= size
+    return max(sizes, default=1)
 
 
 def _units(column: pa.Array) -> Iterator[tuple]:
@@ -58,14 +78,20 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", fit_doc
         max_words: int = 200_000, max_grams: int = 100_000) -> Model:
     """Count words and n-grams per language over a bounded sample of labelled documents.
 
-    The sample holds about ``fit_docs`` documents, chosen by a hash of their
-    text; rows without a language or text are left out.  The model keeps the
+    The sample holds about ``fit_docs`` documents, as many of each language as
+    it has, up to an even share.  They are chosen by a hash of their text, and
+    each language has one at least; rows without a language or text are left
+    out.  The model keeps the
     ``max_words`` most frequent words that occur twice at least, and as many
     as ``max_grams`` n-grams of each length.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    share = min(1.0, fit_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sizes = {r["lang"]: r for r in labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("least")).collect()}
+    quota = even_quota([r["n"] for r in sizes.values()], fit_docs)
+    bounds = docs.sparkSession.createDataFrame(
+        [(lang, max(r["least"], (quota << 40) // r["n"])) for lang, r in sizes.items()], "lang string, bound long")
+    sample = labelled.join(F.broadcast(bounds), "lang").where(place <= F.col("bound")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +126,8 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", fit_doc
         times = np.zeros((len(keys), len(languages)))
         times[row, lang[own]] = n[own]
         tables[size] = keys, np.log((times + 0.05) / (times.sum(0) + 1)).astype(np.float32)
-    return Model(languages, tables)
+    usual = max(range(len(languages)), key=lambda i: sizes[languages[i]]["n"], default=0)
+    return Model(languages, tables, usual)
 
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,17 +143,18 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to documents.
 
     The prediction is one of the model's languages, or ``und`` with score 0
-    where the text is null or has no letter, or the model is empty.  The score
-    is the softmax of the languages' mean word scores.  Both replace columns
-    of the same name; other columns stay.
+    where the text is null or has no letter, or the model is empty.  A text
+    with letters but no n-gram that the model knows gets the usual language.
+    The score is the softmax of the languages' mean word scores.  Both replace
+    columns of the same name; other columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def judge(texts: pa.Array) -> pa.Array:
-        languages, tables = shared.value
+        languages, tables, usual = shared.value
         n = len(languages)
-        best, score = np.full(len(texts), n), np.zeros(len(texts))
+        best, score = np.full(len(texts), usual), np.full(len(texts), 1 / max(1, n))
         known_text = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
         for row0, row, words, grams in _units(texts) if n else ():
             values = np.zeros((len(words), n), np.float32)
@@ -147,11 +175,12 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                 scored[found] = True
             row, values = row[scored], values[scored]
             size = int(row.max()) + 1 if len(row) else 0
-            times = np.maximum(1, np.bincount(row, minlength=size))
-            mean = np.stack([np.bincount(row, values[:, i], size) / times for i in range(n)], 1)
+            times = np.bincount(row, minlength=size)
+            judged = np.flatnonzero(times)
+            mean = np.stack([np.bincount(row, values[:, i], size)[judged] / times[judged] for i in range(n)], 1)
             odds = np.exp(mean - mean.max(1, keepdims=True, initial=-np.inf))
-            best[row0:row0 + size] = mean.argmax(1)
-            score[row0:row0 + size] = 1 / odds.sum(1)
+            best[row0 + judged] = mean.argmax(1)
+            score[row0 + judged] = 1 / odds.sum(1)
         best[~known_text], score[~known_text] = n, 0
         names = pa.array([*languages, UNKNOWN])
         score[best == n] = 0
