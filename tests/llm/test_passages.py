@@ -1,6 +1,8 @@
 import random
 
-from tidemark.llm.passages import drop_repeated_passages
+import pyarrow as pa
+
+from tidemark.llm.passages import bounded_groups, drop_repeated_passages
 
 
 def brute_force(docs, length):
@@ -59,3 +61,24 @@ def test_repeated_rows_side_by_side(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (2, text)], "doc_id long, text string").coalesce(1)
     rows = drop_repeated_passages(df, 20, sketch_bits=20).collect()
     assert sorted((r.doc_id, r.n_removed, r.text) for r in rows) == [(1, 0, text), (1, 0, text), (2, 30, ""), (2, 30, "")]
+
+
+def test_groups_are_bounded():
+    keys = [1, 1, 2] + [3] * 50 + [4, 5, 5]
+    batches = [pa.record_batch([pa.array(keys[i:i + 4])], names=["key"]) for i in range(0, len(keys), 4)]
+    groups = [(t.column(0).to_pylist(), whole) for t, whole in bounded_groups(batches, 8)]
+    assert [k for group, _ in groups for k in group] == keys
+    assert max(len(group) for group, _ in groups) <= 12
+    assert {k for group, whole in groups if whole for k in group} == {1, 2, 4, 5}
+    assert {k for group, whole in groups if not whole for k in group} == {3}
+
+
+def test_split_groups_match_brute_force(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        docs = corpus()
+        df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+        got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in drop_repeated_passages(df, 20, sketch_bits=17, group_rows=3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute_force(docs, 20)

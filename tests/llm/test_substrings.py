@@ -85,3 +85,15 @@ def test_repeated_rows_side_by_side(spark):
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (2, text)], "doc_id long, text string").coalesce(1)
     rows = drop_repeated_strings(df, sketch_bits=20).collect()
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in rows) == [(1, text), (1, text), (2, ""), (2, "")]
+
+
+def test_split_groups_match_brute_force(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        docs = corpus()
+        df = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+               for r in drop_repeated_strings(df, 100, sketch_bits=20, group_rows=3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute_force(docs, 100)

@@ -33,6 +33,8 @@ from tidemark.sources.tables import load_table
 
 RUNS = "signature long, __doc long, __text_hash long, start long, stop long, windows binary"
 SPANS = "__doc long, __text_hash long, span long"
+FOUND = "open boolean, signature long, window long, __doc long, __text_hash long, span long"
+GROUP_BYTES = 8_000_000
 
 
 def cells_for(signature: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +78,7 @@ def _words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
-                      text_col: str = "text", sketch_bits: int = 29) -> DataFrame:
+                      text_col: str = "text", sketch_bits: int = 29, group_rows: int = 20_000) -> DataFrame:
     """Spans of words that repeat an earlier passage: (__doc, __text_hash, span).
 
     A passage is a window of ``length`` words of one document; "earlier" is a
@@ -122,31 +124,80 @@ def repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
     ordered = runs.repartition("signature").sortWithinPartitions("signature", "__doc", "__text_hash", "start")
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table_ in whole_groups(batches):
-            yield _later_windows(table_, length)
+        for table_, whole in bounded_groups(batches, group_rows):
+            yield later_windows(table_, length, whole)
 
-    return ordered.mapInArrow(later, SPANS)
+    return settle(ordered.mapInArrow(later, FOUND))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
-    """Join sorted batches into tables that hold all rows of their first column's values.
+def bounded_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Join sorted batches into tables of about ``rows`` rows or GROUP_BYTES.
 
-    The rows of one value are few: a slice of the input sends one for each
-    different text around it.
+    Yields (table, whether it holds all rows of its first column's values).  A
+    value with more rows than that is dealt to several tables of its own.
     """
     held: list[pa.RecordBatch] = []
+    split = None  # the value whose first rows have gone out already
+
+    def full(parts: list[pa.RecordBatch]) -> bool:
+        return sum(map(len, parts)) >= rows or sum(p.nbytes for p in parts) >= GROUP_BYTES
+
     for batch in batches:
+        if not len(batch):
+            continue
         held.append(batch)
-        if sum(map(len, held)) < rows:
+        if not full(held):
             continue
         table = pa.Table.from_batches(held)
         key = table.column(0).to_numpy()
-        cut = int(np.searchsorted(key, key[-1]))
-        if cut:
-            yield table.slice(0, cut)
+        head = 0 if split is None else int(np.searchsorted(key, split, "right"))
+        if head:
+            yield table.slice(0, head), False
+        cut = max(head, int(np.searchsorted(key, key[-1])))
+        if cut > head:
+            yield table.slice(head, cut - head), True
         held = table.slice(cut).to_batches()
+        if full(held):
+            yield table.slice(cut), False
+            held, split = [], key[-1]
     if held:
-        yield pa.Table.from_batches(held)
+        table = pa.Table.from_batches(held)
+        head = 0 if split is None else int(np.searchsorted(table.column(0).to_numpy(), split, "right"))
+        if head:
+            yield table.slice(0, head), False
+        if head < len(table):
+            yield table.slice(head), True
+
+
+def settled(doc: np.ndarray, text: np.ndarray, span: np.ndarray) -> pa.RecordBatch:
+    """Spans that are known to repeat an earlier one."""
+    return pa.record_batch([pa.array(np.zeros(len(doc), bool)), doc, span, doc, text, span],
+                           names=["open", "signature", "window", "__doc", "__text_hash", "span"])
+
+
+def settle(found: DataFrame) -> DataFrame:
+    """Spans that repeat an earlier one, of settled ones and of windows that are still open.
+
+    An open window is the first of its table; only the first of all tables stays.
+    """
+    ordered = found.repartition("signature", "window") \
+        .sortWithinPartitions("open", "signature", "window", "__doc", "__text_hash", "span")
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the first row of the last window
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            is_open, signature, window, doc, text, span = (c.to_numpy() for c in table.columns)
+            fresh = np.append(True, (is_open[1:] != is_open[:-1]) | (signature[1:] != signature[:-1]) | (window[1:] != window[:-1]))
+            first = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
+            gone = ~is_open | (doc != doc[first]) | (text != text[first]) | (span != span[first])
+            gone[:len(held)] = False
+            yield pa.record_batch([doc[gone], text[gone], span[gone]], names=["__doc", "__text_hash", "span"])
+            held = table.slice(int(first[-1]), 1).to_batches()
+
+    return ordered.mapInArrow(later, SPANS)
 
 
 def binary_parts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +209,8 @@ def binary_parts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def _later_windows(table: pa.Table, length: int) -> pa.RecordBatch:
+def later_windows(table: pa.Table, length: int, whole: bool) -> pa.RecordBatch:
+    """Spans of windows that stand earlier in the table; if it isn't whole, also its first windows, as open ones."""
     signature, doc, text, start, stop = (table.column(i).to_numpy() for i in range(5))
     offsets, data = binary_parts(table.column(5))
     windows, size = data.view(np.uint64), np.diff(offsets) // 8
@@ -175,12 +227,19 @@ def _later_windows(table: pa.Table, length: int) -> pa.RecordBatch:
     owner = np.append(owner, known)
     first_word = np.append(at[begin], start[known])
     last_word = np.append(at[end - 1] + length, stop[known])
-    return pa.record_batch([doc[owner], text[owner], span_code(first_word, last_word)],
-                           names=["__doc", "__text_hash", "span"])
+    known_spans = settled(doc[owner], text[owner], span_code(first_word, last_word))
+    if whole:
+        return known_spans
+    left = np.flatnonzero(~gone)
+    own = run[left]
+    first_windows = pa.record_batch([
+        pa.array(np.ones(len(left), bool)), signature[own], windows[left].view(np.int64), doc[own], text[own],
+        span_code(at[left], at[left] + length)], names=known_spans.schema.names)
+    return pa.concat_batches([known_spans, first_windows])
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
-                           text_col: str = "text", sketch_bits: int = 29) -> DataFrame:
+                           text_col: str = "text", sketch_bits: int = 29, group_rows: int = 20_000) -> DataFrame:
     """Documents without the passages that an earlier document already holds.
 
     Every word covered by a window of ``length`` words whose sequence also
@@ -190,7 +249,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc
     A null or empty text has no words and becomes empty.  Rows that repeat an
     id and text are one document and get the same result.
     """
-    spans = repeated_passages(docs, length, id_col, text_col, sketch_bits)
+    spans = repeated_passages(docs, length, id_col, text_col, sketch_bits, group_rows)
     base = with_keys(docs.drop("n_words", "n_removed"), id_col, text_col)
 
     @F.pandas_udf("text string, n_words long, n_removed long")

@@ -31,13 +31,16 @@ from tidemark.llm.hashing import (
     window_hash,
 )
 from tidemark.llm.passages import (
-    SPANS,
+    FOUND,
     binary_parts,
+    bounded_groups,
     cells_for,
+    later_windows,
     locally_later,
     merged_spans,
+    settle,
+    settled,
     span_code,
-    whole_groups,
 )
 from tidemark.llm.rows import attach, with_keys
 from tidemark.llm.sketch import repeated, repeated_cells
@@ -157,11 +160,22 @@ def _later_strings(table: pa.Table, length: int, gram: int) -> pa.RecordBatch:
         found.append((start[kept[string]] + at[begin], start[kept[string]] + at[end - 1] + length, kept[string]))
         # What the first owner of a string loses, its other owners lose as a whole already.
     begin, end, row = (np.concatenate(x) for x in zip(*found, strict=True))
-    return pa.record_batch([doc[row], text[row], span_code(begin, end)], names=["__doc", "__text_hash", "span"])
+    return settled(doc[row], text[row], span_code(begin, end))
+
+
+def _with_windows(table: pa.Table, length: int) -> pa.Table:
+    """Segments replaced by the hashes of their strings of ``length`` bytes."""
+    offsets, data = binary_parts(table.column(5))
+    count = np.maximum(0, np.diff(offsets) - length + 1)
+    ends = np.cumsum(np.append(0, count))
+    at = np.repeat(offsets[:-1] - ends[:-1], count) + np.arange(ends[-1])
+    hashes = window_hash(prefix_sums(byte_symbols(1)[data], 1), length, 1)[at]
+    windows = pa.Array.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(ends * 8), pa.py_buffer(hashes)])
+    return table.set_column(5, "windows", windows)
 
 
 def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                     text_col: str = "text", sketch_bits: int = 29) -> DataFrame:
+                     text_col: str = "text", sketch_bits: int = 29, group_rows: int = 5_000) -> DataFrame:
     """Byte spans that repeat an earlier string of ``length`` bytes: (__doc, __text_hash, span)."""
     if length % 2:
         raise ValueError("length must be even")
@@ -203,14 +217,14 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     ordered = segments.repartition("signature").sortWithinPartitions("signature", "__doc", "__text_hash", "start")
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, 5_000):
-            yield _later_strings(group, length, gram)
+        for group, whole in bounded_groups(batches, group_rows):
+            yield _later_strings(group, length, gram) if whole else later_windows(_with_windows(group, length), length, whole)
 
-    return ordered.mapInArrow(later, SPANS)
+    return settle(ordered.mapInArrow(later, FOUND))
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                          text_col: str = "text", sketch_bits: int = 29) -> DataFrame:
+                          text_col: str = "text", sketch_bits: int = 29, group_rows: int = 5_000) -> DataFrame:
     """Documents with every byte removed that an earlier equal string covers.
 
     A string is ``length`` consecutive UTF-8 bytes of one document; one that
@@ -234,7 +248,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
             out.append((kept, len(raw), len(raw) - len(kept), len(spans)))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    spans = repeated_strings(docs, length, id_col, text_col, sketch_bits)
+    spans = repeated_strings(docs, length, id_col, text_col, sketch_bits, group_rows)
     return attach(base, spans.withColumnRenamed("span", "__span"), "__span").withColumn("__cut", cut(text_col, "__span")) \
         .select("*", "__cut.*").drop("__cut", "__span")
 
