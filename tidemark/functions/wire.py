@@ -21,34 +21,56 @@ def utf8_text(binary: str | Column) -> Column:
     return F.try_validate_utf8(_col(binary).cast("string"))
 
 
-def strict_json(text: str | Column, kind: T.DataType | None = None) -> Column:
-    """A struct with ``whole``, ``end`` and the parsed ``value`` of type ``kind``.
+END = "__end"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The text is exactly one JSON value if and only if ``end`` equals ``whole``.
-    Spark's own parser also takes truncated texts and texts with something
-    behind the value, so the text is wrapped in an object whose last member is
-    a hash of the text: only a complete value lets the parser reach it.
+
+def enclosed_object(text: str | Column, kind: T.StructType) -> Column:
+    """The text parsed between brackets, for :func:`only_object` to judge.
+
+    Spark's own parser also takes truncated texts and ignores what stands
+    behind a value.  So the text becomes the first element of an array whose
+    second one carries a hash of the text: the array has these two elements
+    if and only if the text is exactly one value.
     """
     text = _col(text)
     whole = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":'), whole.cast("string"), F.lit("}"))
-    schema = T.StructType([T.StructField("end", T.LongType())])
-    if kind:
-        schema = schema.add("value", kind)
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    value = [parsed["value"].alias("value")] if kind else []
-    return F.struct(whole.alias("whole"), parsed["end"].alias("end"), *value)
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), whole.cast("string"), F.lit("}]"))
+    element = T.StructType([T.StructField(END, T.LongType()), *kind.fields])
+    return F.struct(whole.alias("whole"), F.from_json(array, T.ArrayType(element), STRICT).alias("items"))
+
+
+def only_object(enclosed: str | Column) -> Column:
+    """The struct parsed from a text that is exactly one JSON object, null for any other text."""
+    parsed = _col(enclosed)
+    items = parsed["items"]
+    return F.when((F.size(items) == 2) & (items[1][END] == parsed["whole"]), items[0])
+
+
+def json_object(text: str | Column, kind: T.StructType) -> Column:
+    """A text as a struct of type ``kind``, null unless it is exactly one JSON object."""
+    return F.transform(F.array(enclosed_object(text, kind)), only_object)[0]
 
 
 def is_json(text: str | Column) -> Column:
-    """True when the text is exactly one JSON value, false otherwise and for null."""
-    parsed = strict_json(text)
-    return F.coalesce(parsed["end"] == parsed["whole"], F.lit(False))
+    """True when the text is exactly one JSON value, false otherwise and for null.
+
+    The text has to be a member's value and also the only element of an array:
+    no text with something behind its value is both.  Values nested more than
+    about a thousand levels deep count as unreadable.
+    """
+    # The parser refuses very long numbers, whose first digits tell whether they are well formed.
+    text = F.regexp_replace(_col(text), "([0-9]{2})[0-9]{900,}", "$1")
+    whole = F.xxhash64(text)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END}":'), whole.cast("string"), F.lit("}")),
+                         T.StructType([T.StructField(END, T.LongType())]), STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce((member[END] == whole) & alone, F.lit(False))
 
 
 def json_is_object(text: str | Column) -> Column:
     """True when the text is exactly one JSON object, false otherwise and for null."""
-    return F.coalesce(F.ltrim(F.translate(_col(text), "\t\r\n", "   ")).startswith("{"), F.lit(False)) & is_json(text)
+    return json_object(text, T.StructType([])).isNotNull()
 
 
 # Stands around marked numbers; Unicode reserves it for use inside programs.

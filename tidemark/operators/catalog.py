@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.wire import json_is_object, utf8_text
+from tidemark.functions.wire import MARK, mark_fractions, utf8_text
 from tidemark.operators.envelope import CHANGE_OPS, pin
 
 
@@ -16,6 +16,7 @@ def json_type(v: Column) -> Column:
     return (F.when(F.is_variant_null(v), F.lit("null"))
             .when(schema.startswith("OBJECT"), F.lit("object"))
             .when(schema.startswith("ARRAY"), F.lit("array"))
+            .when(F.try_variant_get(v, "$", "string").startswith(MARK), F.lit("decimal"))
             .when(schema == "STRING", F.lit("string"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
             .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
@@ -30,11 +31,18 @@ def row_objects(records: DataFrame) -> DataFrame:
     For a change envelope (bare or under ``payload``) it is the after image,
     or the before image of a delete; otherwise the value object itself.
     """
-    v = F.try_parse_json(utf8_text("value"))
-    probe = F.struct(v.alias("v"), json_is_object(utf8_text("value")).alias("obj"))
-    df = pin(records.select("topic", "partition", "offset", "timestamp", probe.alias("_p")), "_p")
-    df = df.where(F.col("_p.v").isNotNull() & F.col("_p.obj")).select(
-        "topic", "partition", "offset", "timestamp", F.col("_p.v").alias("_v"))
+    text = utf8_text("value")
+    # Long numbers lose their zero fraction in a variant, so those with a fraction are marked first.
+    text = F.when(text.rlike("[0-9][0-9.]{18}"), mark_fractions(text)).otherwise(text)
+    # Between brackets and followed by its own hash, only a text that is one whole value gives two elements.
+    whole = F.xxhash64(text)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), whole.cast("string"), F.lit("]")))
+    df = pin(records.select("topic", "partition", "offset", "timestamp",
+                            F.struct(enclosed.alias("v"), whole.alias("whole")).alias("_p")), "_p")
+    value = F.variant_get("_p.v", "$[0]", "variant")
+    one = (F.try_variant_get("_p.v", "$[1]", "bigint") == F.col("_p.whole")) & F.variant_get("_p.v", "$[2]", "variant").isNull()
+    df = df.where(one & F.schema_of_variant(value).startswith("OBJECT")).select(
+        "topic", "partition", "offset", "timestamp", value.alias("_v"))
     payload = F.variant_get("_v", "$.payload", "variant")
     env = F.when(payload.isNotNull(), payload).otherwise(F.col("_v"))
     op = F.try_variant_get(env, "$.op", "string")

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.wire import (
+    enclosed_object,
     epoch_micros_to_timestamp,
     epoch_millis_to_timestamp,
+    json_object,
     mark_fractions,
-    strict_json,
+    only_object,
     unmark,
     utf8_text,
     variant_text,
@@ -106,16 +108,15 @@ def parse_envelopes(records: DataFrame, image: T.DataType,
     cols = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
     kept = [c for c in keep if c in records.columns and c not in cols]
     parsed = pin(records.select(*cols, *kept, F.col("value").isNull().alias("_tombstone"),
-                                text.alias("_text"), strict_json(text, envelope_schema(image)).alias("_p")),
+                                text.alias("_text"), enclosed_object(text, envelope_schema(image)).alias("_p")),
                  "_p")
-    return parsed.withColumn("_j", F.when(F.col("_p.end") == F.col("_p.whole"), F.col("_p.value"))).drop("_p")
+    return parsed.withColumn("_j", only_object("_p")).drop("_p")
 
 
 def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id") -> DataFrame:
     """Change columns from the output of :func:`parse_envelopes`."""
     wrapped = F.col("_j.payload").isNotNull()
-    # A payload that is null or no object leaves nothing to read.
-    unusable = F.col("_text").contains('"payload"') & F.array_contains(F.json_object_keys("_text"), "payload")
+    unusable = has_payload("_text")  # then the payload is null or no object, and leaves nothing to read
 
     def pick(field: str) -> Column:
         return F.when(wrapped, F.col(f"_j.payload.{field}")).when(~unusable, F.col(f"_j.{field}"))
@@ -211,10 +212,15 @@ def users_row(image: str = "image") -> list[Column]:
     return out
 
 
+def has_payload(text: str | Column) -> Column:
+    """Whether a JSON object has a member named ``payload``, whatever its value."""
+    text = F.col(text) if isinstance(text, str) else text
+    return text.contains('"payload"') & F.array_contains(F.json_object_keys(text), "payload")
+
+
 def message_key_id(key: str = "key") -> Column:
-    """The ``id`` named by a message key, bare ``{"id": n}`` or under ``payload``."""
-    k = F.from_json(utf8_text(key), T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("payload", T.StructType([T.StructField("id", T.LongType())])),
-    ]))
-    return F.when(k["payload"].isNotNull(), k["payload"]["id"]).otherwise(k["id"])
+    """The integer ``id`` named by a message key, bare ``{"id": n}`` or under ``payload``."""
+    text = utf8_text(key)
+    named = [T.StructField("id", T.LongType())]
+    found = json_object(text, T.StructType([*named, T.StructField("payload", T.StructType(named))]))
+    return F.when(found["payload"].isNotNull(), found["payload"]["id"]).when(~has_payload(text), found["id"])

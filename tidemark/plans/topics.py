@@ -11,6 +11,7 @@ from tidemark.functions.wire import (
     is_json,
     is_utf8,
     json_is_object,
+    json_object,
     utc_day,
     utc_hour,
     utf8_text,
@@ -249,10 +250,8 @@ def ddl_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema changes recorded by the capture connector, in log order."""
     recs = topic_records(spark, base_dir, HISTORY_TOPIC)
     text = utf8_text("value")
-    h = recs.select("partition", "offset", "timestamp", text.alias("_t")).where(
-        json_is_object("_t")).select(
-        "partition", "offset", "timestamp", F.from_json("_t", HISTORY_SCHEMA).alias("h"))
-    h = h.dropDuplicates(["partition", "offset"])
+    h = pin(recs.select("partition", "offset", "timestamp", json_object(text, HISTORY_SCHEMA).alias("h")), "h")
+    h = h.where(F.col("h").isNotNull()).dropDuplicates(["partition", "offset"])
     return h.select("offset", F.col("timestamp").alias("recorded_at"),
                     F.col("h.databaseName").alias("database_name"),
                     F.col("h.schemaName").alias("schema_name"), F.col("h.ddl").alias("ddl"),
@@ -286,8 +285,8 @@ def legacy_field_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = topic_records(spark, base_dir, LEGACY_USERS_TOPIC)
     text = utf8_text("value")
     as_text = T.StructType([T.StructField(f, T.StringType()) for f in LEGACY_FIELDS])
-    probe = F.struct(F.json_object_keys(text).alias("keys"), F.from_json(text, as_text).alias("o"))
-    objs = pin(recs.select("partition", "offset", probe.alias("_p")), "_p").where(F.col("_p.keys").isNotNull())
+    probe = F.struct(F.json_object_keys(text).alias("keys"), json_object(text, as_text).alias("o"))
+    objs = pin(recs.select("partition", "offset", probe.alias("_p")), "_p").where(F.col("_p.o").isNotNull())
     # Per field: 0 absent, 1 explicit null, 2 set -- a small code per record,
     # so only these codes are shuffled to drop repeated copies.
     codes = [F.when(~F.array_contains("_p.keys", f), 0).when(F.col(f"_p.o.{f}").isNull(), 1)
@@ -306,10 +305,12 @@ def legacy_field_presence(spark: SparkSession, base_dir: str) -> DataFrame:
 def converter_mode_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic and day, records with embedded schemas, bare, or unreadable."""
     recs = topic_records(spark, base_dir).where(F.col("value").isNotNull())
-    keys = F.json_object_keys(utf8_text("value"))
-    mode = (F.when(keys.isNull(), F.lit("invalid"))
-            .when(F.array_contains(keys, "schema") & F.array_contains(keys, "payload"), F.lit("wrapped"))
-            .otherwise(F.lit("bare")))
+    text = utf8_text("value")
+    # Only records that hold both names anywhere need a look at their members.
+    named = text.contains('"schema"') & text.contains('"payload"')
+    keys = F.when(named, F.json_object_keys(text))
+    both = F.array_contains(keys, "schema") & F.array_contains(keys, "payload")
+    mode = F.when(~json_is_object(text), "invalid").when(both, "wrapped").otherwise("bare")
     m = positions(recs.select(*POSITION, utc_day("timestamp").alias("day"), mode.alias("_m")))
     return m.groupBy("topic", "day").agg(
         F.count(F.when(F.col("_m") == "wrapped", 1)).alias("wrapped"),
