@@ -43,16 +43,16 @@ def test_merge_matches_null_keys():
 
 
 def test_archive_and_sync_keep_values(spark, tmp_path):
-    from tidemark.streaming.pipelines import archive_sink, sync_tables_sink
-    from tidemark.streaming.jobs import read_archive
+    from tidemark.streaming.pipelines import sync_tables_sink, synced_tables
+    from tidemark.streaming.jobs import archive_of, read_archive
 
     when = datetime(2026, 3, 1, 12, 0, 0, 123456, tzinfo=timezone.utc)
     value = json.dumps({"op": "c", "after": {"id": 1}, "source": {"db": "d", "table": "a.b", "lsn": 1, "ts_ms": 1}}).encode()
     rows = spark.createDataFrame([(None, value, "t", 0, 5, when, 0)], RECORD_SCHEMA)
-    archive_sink(str(tmp_path / "a"), str(tmp_path / "m"))(rows, 0)
-    got = read_archive(spark, str(tmp_path / "a")).select("offset", F.unix_micros("timestamp").alias("us")).collect()
+    archive_of(str(tmp_path)).sink()(rows, 0)
+    got = read_archive(spark, str(tmp_path)).select("offset", F.unix_micros("timestamp").alias("us")).collect()
     assert [tuple(r) for r in got] == [(5, int(when.timestamp()) * 1_000_000 + 123456)]
-    sync_tables_sink(str(tmp_path / "s"))(rows, 0)
+    sync_tables_sink(synced_tables(str(tmp_path / "s")))(rows, 0)
     assert [r.table_name for r in spark.read.parquet(str(tmp_path / "s")).collect()] == ["a.b"]
 
 
@@ -108,17 +108,14 @@ def test_days_and_hours_are_utc_in_any_session_zone(spark):
 
 
 def test_changed_totals_are_published(spark, tmp_path):
-    from tidemark.streaming.pipelines import SALES_REPLICA_SCHEMA, TOTALS_SCHEMA, product_totals_sink
-    from tidemark.streaming.tables import ensure_table
+    from tidemark.streaming.pipelines import product_totals_sink, product_warehouse, sales_replica
 
     def batch(op, lsn):
         image = {"id": 1, "productID": 5, "amount": encoded(1234)}
         value = {"op": op, "before" if op == "d" else "after": image, "source": {"lsn": lsn}}
         return spark.createDataFrame([(json.dumps(value).encode(), lsn)], "value binary, offset long")
 
-    replica, totals, seen = str(tmp_path / "r"), str(tmp_path / "t"), []
-    ensure_table(spark, replica, SALES_REPLICA_SCHEMA)
-    ensure_table(spark, totals, TOTALS_SCHEMA)
+    replica, totals, seen = sales_replica(str(tmp_path / "r")), product_warehouse(str(tmp_path / "t")), []
     sink = product_totals_sink(replica, totals, lambda rows, i: seen.extend((i, r.productID, str(r.totalSales), r.removed) for r in rows.collect()))
     for batch_id, op in enumerate("cd"):
         sink(batch(op, batch_id + 1), batch_id)

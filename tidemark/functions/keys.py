@@ -23,3 +23,14 @@ def uuid_key(key: str | Column, namespace: str) -> Column:
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(text.rlike(_UUID), F.lower(text))
             .otherwise(grouped))
+
+
+def simple_lower(text: Column) -> Column:
+    """Text in Unicode simple lower case: every character becomes one character, whatever stands beside it."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
+def same_email(email: str | Column) -> Column:
+    """The form in which emails are compared: in simple lower case without spaces around it; null if empty."""
+    text = simple_lower(F.trim(F.col(email) if isinstance(email, str) else email))
+    return F.when(text != "", text)

@@ -3,11 +3,12 @@ and the changes between two snapshots."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.wire import utc_day
+from tidemark.operators.ordered import Scan, ordered_scan
+
 
 def latest_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The last version of each key by ``order`` (deletes included).
@@ -64,5 +65,46 @@ def capture_changes(old: DataFrame, new: DataFrame, key: list[str],
     return out.where((F.col("_op") != "u") | (F.size("changed") > 0))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def lost_changes(changes: DataFrame) -> DataFrame:
+    """Changes that can't follow the one before them, so the log misses something in between.
+
+    ``changes`` has each change once: ``id, _seq, _op`` and the images
+    ``before`` and ``after`` as variants.  The known row is the after image of
+    the id's previous change; there is none at first or after a delete.  A
+    create shows a loss if a row is known; an update or delete if its before
+    image, where the log carries one, meets no known row or another one.  Only
+    fields in both images are compared, as JSON values, and ``fields`` names
+    those that differ.  ``previous_lsn`` is the position of the previous change.
+    """
+    def members(image: str) -> Column:
+        return F.transform_values(F.try_variant_get(image, "$", "map<string,variant>"), lambda _, v: F.to_json(v))
+
+    rows = changes.select("id", "_seq", "_op", members("before").alias("before"), members("after").alias("after"))
+    scanned = ordered_scan(rows, ["id"], ["_seq"], Scan(prev=["_seq", "_op", "after"]))
+    known = F.when(F.col("_prev._op") != "d", F.col("_prev.after"))
+    differing = F.filter(F.map_keys("before"), lambda f: F.map_contains_key(known, f) & ~F.col("before")[f].eqNullSafe(known[f]))
+    fields = F.when((F.col("_op") != "c") & known.isNotNull(), F.array_sort(differing)).otherwise(F.array().cast("array<string>"))
+    judged = scanned.withColumns({"_known": known.isNotNull(), "fields": fields})
+    lost = ((F.col("_op") == "c") & F.col("_known")) | (
+        F.col("_op").isin("u", "d") & F.col("before").isNotNull() & (~F.col("_known") | (F.size("fields") > 0)))
+    return judged.where(lost).select("id", F.col("_seq").alias("lsn"), F.col("_op").alias("op"),
+                                     F.col("_prev._seq").alias("previous_lsn"), "fields")
+
+
+def winners_by_day(changes: DataFrame, columns: list[str]) -> DataFrame:
+    """The change that decides each row's state at the end of each UTC day, from the day it takes effect.
+
+    ``changes`` has ``id, _seq, _ts``.  At a day's end the greatest ``_seq``
+    of all changes made up to then counts, so a change with an older position
+    than one of an earlier day never takes effect.  Output: ``id, day,
+    columns``, ``until`` (the day the next one takes effect, or null) and
+    ``before``, a struct of ``columns`` of the one it replaces.  Changes
+    without a time take effect behind all others.  A row has one change a day
+    at most when its changes meet, however often it changes.
+    """
+    day = F.coalesce(utc_day("_ts"), F.lit("9999-12-31").cast("date"))
+    daily = changes.groupBy("id", day.alias("day")).agg(F.max_by(F.struct("_seq", *columns), "_seq").alias("_c")).select("id", "day", "_c.*")
+    by_day = Window.partitionBy("id").orderBy("day")
+    newest = F.max("_seq").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    winning = daily.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("_seq") > F.col("_newest")))
+    return winning.select("id", "day", *columns, F.lead("day").over(by_day).alias("until"), F.lag(F.struct(*columns)).over(by_day).alias("before"))

@@ -85,7 +85,7 @@ def envelope_schema(image: T.DataType) -> T.StructType:
     """Envelope schema with row images of type ``image``, bare or under ``payload``.
 
     With ``image = StringType`` the images are kept as JSON text, for tables
-    whose columns are not known in advance.
+    whose columns are not known in advance; with ``VariantType`` as variants.
     """
     inner = [
         T.StructField("op", T.StringType()),
@@ -126,6 +126,8 @@ def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id
         found = pick(field)
         if isinstance(image, T.StringType):
             return unmark(found)
+        if isinstance(image, T.VariantType):
+            return F.when(~F.is_variant_null(found), found)
         if not any(isinstance(f.dataType, T.VariantType) for f in image):
             return found
         return F.when(found.isNotNull(), F.struct(*(
@@ -151,6 +153,10 @@ def envelope_changes(parsed: DataFrame, image: T.DataType, key: str | None = "id
     if key is not None:
         if isinstance(image, T.StructType):
             out = out.withColumn("id", F.col(f"image.{key}"))
+        elif isinstance(image, T.VariantType):
+            found = F.try_variant_get("image", f"$.{key}", "variant")
+            whole = F.schema_of_variant(found).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+            out = out.withColumn("id", F.when(whole, F.try_variant_get("image", f"$.{key}", "bigint")))
         else:
             out = out.withColumn("id", F.from_json(F.col("image"), T.StructType(
                 [T.StructField(key, T.LongType())]))[key])

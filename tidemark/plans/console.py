@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.keys import simple_lower
 from tidemark.functions.wire import json_is_object
 from tidemark.operators.components import connected_components, star_edges
 from tidemark.operators.quality import rule_reasons, write_split
@@ -39,7 +40,7 @@ def _connections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalized_text(c: Column) -> Column:
     """Surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return simple_lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def users_with_any_connection(spark: SparkSession, base_dir: str) -> DataFrame:
