@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.wire import MARK, mark_fractions, utf8_text
-from tidemark.operators.envelope import CHANGE_OPS, pin
+from tidemark.operators.envelope import envelope_changes, parse_envelopes, pin
 
 
 def json_type(v: Column) -> Column:
     """JSON type name of a variant value: string, integer, decimal, boolean,
     null, object or array."""
-    schema = F.schema_of_variant(v)
-    return (F.when(F.is_variant_null(v), F.lit("null"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(F.try_variant_get(v, "$", "string").startswith(MARK), F.lit("decimal"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-            # Integers beyond 64 bits are held as DECIMAL(p, 0), p >= 19.
-            .when(schema.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$"), F.lit("integer"))
-            .otherwise(F.lit("decimal")))
+    def named(text: Column) -> Column:
+        return (F.when(text.startswith(f'"{MARK}'), F.lit("decimal")).when(text.startswith('"'), F.lit("string"))
+                .when(text.isin("true", "false"), F.lit("boolean")).when(text == "null", F.lit("null"))
+                .when(text.startswith("{"), F.lit("object")).when(text.startswith("["), F.lit("array"))
+                .when(text.contains(".") | text.contains("E"), F.lit("decimal")).otherwise(F.lit("integer")))
+
+    return F.transform(F.array(F.to_json(v)), named)[0]  # written out once
 
 
 def row_objects(records: DataFrame) -> DataFrame:
@@ -32,24 +29,14 @@ def row_objects(records: DataFrame) -> DataFrame:
     or the before image of a delete; otherwise the value object itself.
     """
     text = utf8_text("value")
-    # Long numbers lose their zero fraction in a variant, so those with a fraction are marked first.
-    text = F.when(text.rlike("[0-9][0-9.]{18}"), mark_fractions(text)).otherwise(text)
-    # Between brackets and followed by its own hash, only a text that is one whole value gives two elements.
-    whole = F.xxhash64(text)
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), whole.cast("string"), F.lit("]")))
-    df = pin(records.select("topic", "partition", "offset", "timestamp",
-                            F.struct(enclosed.alias("v"), whole.alias("whole")).alias("_p")), "_p")
-    value = F.variant_get("_p.v", "$[0]", "variant")
-    one = (F.try_variant_get("_p.v", "$[1]", "bigint") == F.col("_p.whole")) & F.variant_get("_p.v", "$[2]", "variant").isNull()
-    df = df.where(one & F.schema_of_variant(value).startswith("OBJECT")).select(
-        "topic", "partition", "offset", "timestamp", value.alias("_v"))
-    payload = F.variant_get("_v", "$.payload", "variant")
-    env = F.when(payload.isNotNull(), payload).otherwise(F.col("_v"))
-    op = F.try_variant_get(env, "$.op", "string")
-    image = F.when(op == "d", F.variant_get(env, "$.before", "variant")).otherwise(
-        F.variant_get(env, "$.after", "variant"))
-    row = F.when(F.coalesce(op.isin(*CHANGE_OPS), F.lit(False)), image).otherwise(F.col("_v"))
-    return df.select("topic", "partition", "offset", "timestamp", row.alias("row"))
+    # Long numbers lose a fraction of zeros in a variant, so numbers with fractions are marked where one may stand.
+    value = F.when(text.contains(".0"), mark_fractions(text).cast("binary")).otherwise(F.col("value"))
+    parsed = parse_envelopes(records.withColumn("value", value), T.VariantType(), keep=())
+    kept = parsed.withColumns({"text": F.col("_text"), "object": F.col("_j").isNotNull()})
+    changes = envelope_changes(kept, T.VariantType(), key=None).where("object")
+    # Only what is no envelope is read again, as a whole.
+    row = F.when(F.col("_is_change"), F.col("image")).otherwise(F.try_parse_json("text"))
+    return pin(changes.select("topic", "partition", "offset", "timestamp", row.alias("row")), "row")
 
 
 def schema_catalog(records: DataFrame) -> DataFrame:
