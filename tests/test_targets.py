@@ -1,13 +1,18 @@
 """Targets keyed by UUID, filled in chunks, or typed from what their source holds."""
 
 import hashlib
+import json
+from collections import defaultdict
 
 from tests import bruteforce as bf
 from tests.test_stream_values import DEFAULTS, FIELDS, as_text
 from tidemark.plans import streams
 from tidemark.session import join_path, new_run_dir
+from tidemark.sources.topics import RECORD_SCHEMA
 from tidemark.streaming.incremental import snapshot_in_chunks
 from tidemark.streaming.pipelines import users_replica
+from tidemark.streaming.typed import TypedTables
+from tests.test_operators import T0
 
 USERS = "postgres.public.users"
 
@@ -61,3 +66,47 @@ def test_chunks_resume_after_a_stop(spark, tmp_path):
     assert {(r.id, r.email, r.live) for r in run().collect()} == want
     assert run().count() == len(want) and read == [0, 1, 1]
     assert {(r.id, r.email) for r in target.read(spark).collect()} == {(1, "new"), (3, "late"), (4, "old")}
+
+
+def kind_of(values):
+    values = [v for v in values if v is not None]
+    if values and all(isinstance(v, bool) for v in values):
+        return "boolean"
+    if values and all(bf.is_int(v) and -2 ** 63 <= v < 2 ** 63 for v in values):
+        return "bigint"
+    return "double" if values and all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in values) else "string"
+
+
+def test_typed_database_targets(spark, sf):
+    want = set()
+    for topic, table in ((USERS, "users"), ("postgres.public.sales", "sales")):
+        changes = bf.changes(bf.load(sf, "topic_records"), topic)
+        seen = defaultdict(list)
+        for c in changes:
+            for f, v in (c["env"].get("after") or {}).items():
+                seen[f].append(v)
+        live = bf.live(changes).values()
+        want |= {(table, f, kind_of(v), len(live), sum(c["image"].get(f) is not None for c in live)) for f, v in seen.items()}
+    got = [tuple(r) for r in streams.typed_database_targets(spark, sf).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_types_follow_the_source(spark, tmp_path):
+    """Made-up rows whose columns appear, widen and differ only in case, in one batch, in many and with one repeated."""
+    images = [{"id": 1, "n": 1, "f": True, "e": None}, {"id": 2, "n": 2.50, "N": "x", "f": False}, {"id": 3, "n": 2 ** 70, "t": 1.50}, {"id": 4, "t": "a"}, {"id": 4, "o": {"a": 1.0}}]
+    values = [json.dumps({"op": "c", "after": i, "source": {"lsn": n, "table": "x"}}).encode() for n, i in enumerate(images)]
+    values += [json.dumps({"op": "d", "before": {"id": 2}, "source": {"lsn": 9, "table": "x"}}).encode()]
+    batch = lambda part: spark.createDataFrame([(None, v, "t", 0, 0, T0, 0) for v in part], RECORD_SCHEMA)
+    results = []
+    for name, parts in (("one", [values]), ("many", [values[:1], values[1:3], values[3:]])):
+        tables = TypedTables(str(tmp_path / name))
+        for n, part in enumerate(parts):
+            tables.sink()(batch(part), n)
+            tables.publish(spark)
+        tables.sink()(batch(parts[-1]), n)
+        tables.publish(spark)
+        assert dict(tables.schemas(spark)["x"]) == {"id": "bigint", "n": "double", "N": "string", "f": "boolean", "e": "string", "t": "string", "o": "string"}
+        results.append(sorted(map(str, tables.read(spark, "x").collect())))
+        assert {(r.column_name, r.rows, r.filled) for r in tables.report(spark).collect()} == {
+            ("id", 3, 3), ("n", 3, 2), ("N", 3, 0), ("f", 3, 1), ("e", 3, 0), ("t", 3, 1), ("o", 3, 1)}
+    assert results[0] == results[1] and any("t='1.50'" in row for row in results[0])
