@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.wire import base64_decimal, mark_fractions, unmark, utc_day, utc_hour
 from tidemark.plans.console import MASK, _mask_text
 from tidemark.sources.topics import RECORD_SCHEMA
-from tidemark.streaming.jdbc_sink import merge_statement
+from tidemark.streaming.jdbc_sink import merge_statement, standard_quote
 
 
 def encoded(n: int, extra: int = 0) -> str:
@@ -38,8 +38,16 @@ def test_masking_keeps_numbers_and_hides_passwords():
     assert "x" not in deep
 
 
-def test_merge_matches_null_keys():
-    assert "(t.a = s.a OR (t.a IS NULL AND s.a IS NULL))" in merge_statement("x", "y", ["a"], ["a", "b"])
+def test_merge_matches_null_keys_and_quotes_names():
+    assert merge_statement("x", "y", ["productID"], ["productID", "b"], "gone") == (
+        'MERGE INTO x t USING y s ON ((t."productID" = s."productID" OR (t."productID" IS NULL AND s."productID" IS NULL))) '
+        'WHEN MATCHED AND s."gone" THEN DELETE WHEN MATCHED THEN UPDATE SET "b" = s."b" '
+        'WHEN NOT MATCHED AND NOT s."gone" THEN INSERT ("productID", "b") VALUES (s."productID", s."b")')
+
+
+def test_writer_and_merge_quote_alike(spark):
+    dialects = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+    assert dialects.get("jdbc:postgresql://db/x").quoteIdentifier("productID") == standard_quote("productID")
 
 
 def test_archive_and_sync_keep_values(spark, tmp_path):

@@ -10,22 +10,37 @@ Needs the database's JDBC driver and a database that supports ``MERGE``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tidemark.streaming.runner import BatchSink
 
 
+def standard_quote(name: str) -> str:
+    """A column name in double quotes, as the SQL standard writes it."""
+    escaped = name.replace('"', '""')
+    return f'"{escaped}"'
+
+
 def merge_statement(target: str, staging: str, key: list[str], columns: list[str],
-                    delete_flag: str | None = None) -> str:
-    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in key)
-    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in key)
-    cols = ", ".join(columns)
-    vals = ", ".join(f"s.{c}" for c in columns)
+                    delete_flag: str | None = None, quote: Callable[[str], str] = standard_quote) -> str:
+    """The ``MERGE`` that applies a staging table.
+
+    Spark creates the staging table with quoted column names, so they are
+    quoted here too: otherwise a database that folds the case of plain names
+    doesn't find a column like ``productID``.
+    """
+    pairs = [(f"t.{quote(k)}", f"s.{quote(k)}") for k in key]
+    on = " AND ".join(f"({t} = {s} OR ({t} IS NULL AND {s} IS NULL))" for t, s in pairs)
+    sets = ", ".join(f"{quote(c)} = s.{quote(c)}" for c in columns if c not in key)
+    cols = ", ".join(quote(c) for c in columns)
+    vals = ", ".join(f"s.{quote(c)}" for c in columns)
     parts = [f"MERGE INTO {target} t USING {staging} s ON ({on})"]
     if delete_flag:
-        parts.append(f"WHEN MATCHED AND s.{delete_flag} THEN DELETE")
+        parts.append(f"WHEN MATCHED AND s.{quote(delete_flag)} THEN DELETE")
     parts.append(f"WHEN MATCHED THEN UPDATE SET {sets}")
-    insert_guard = f" AND NOT s.{delete_flag}" if delete_flag else ""
+    insert_guard = f" AND NOT s.{quote(delete_flag)}" if delete_flag else ""
     parts.append(f"WHEN NOT MATCHED{insert_guard} THEN INSERT ({cols}) VALUES ({vals})")
     return " ".join(parts)
 
@@ -39,13 +54,14 @@ def jdbc_merge_sink(url: str, target: str, key: list[str], properties: dict[str,
         (batch.write.mode("overwrite").option("batchsize", str(batch_size))
               .jdbc(url, staging, properties=properties))
         jvm = batch.sparkSession.sparkContext._jvm
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)  # quotes as the writer above does
         props = jvm.java.util.Properties()
         for k, v in properties.items():
             props.setProperty(k, v)
         conn = jvm.java.sql.DriverManager.getConnection(url, props)
         try:
             stmt = conn.createStatement()
-            stmt.executeUpdate(merge_statement(target, staging, key, columns, delete_flag))
+            stmt.executeUpdate(merge_statement(target, staging, key, columns, delete_flag, dialect.quoteIdentifier))
             stmt.close()
         finally:
             conn.close()
