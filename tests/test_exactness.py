@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from decimal import Context
 
 import pytest
+import duckdb
 from pyspark.sql import functions as F
 
 from tidemark.functions.wire import base64_decimal, mark_fractions, unmark, utc_day, utc_hour
@@ -45,6 +46,16 @@ def test_merge_matches_null_keys_and_quotes_names():
         'WHEN NOT MATCHED AND NOT s."gone" THEN INSERT ("productID", "b") VALUES (s."productID", s."b")')
 
 
+def test_merge_applies_a_staging_table():
+    con = duckdb.connect()
+    con.execute('CREATE TABLE x ("productID" BIGINT, b INT); INSERT INTO x VALUES (1, 1), (2, 2), (NULL, 3)')
+    con.execute('CREATE TABLE y ("productID" BIGINT, b INT, gone BOOLEAN)')
+    con.execute("INSERT INTO y VALUES (1, 10, false), (2, 0, true), (NULL, 30, false), (4, 4, false), (5, 5, true)")
+    for _ in range(2):  # the same batch replayed
+        con.execute(merge_statement("x", "y", ["productID"], ["productID", "b"], "gone"))
+        assert con.execute("SELECT * FROM x ORDER BY ALL").fetchall() == [(1, 10), (4, 4), (None, 30)]
+
+
 def test_writer_and_merge_quote_alike(spark):
     dialects = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
     assert dialects.get("jdbc:postgresql://db/x").quoteIdentifier("productID") == standard_quote("productID")

@@ -38,7 +38,6 @@ from tidemark.plans.common import (
     positions,
     topic_records,
 )
-from tidemark.sources.topics import read_topic, read_topic_pattern
 
 # Minimal image schema for jobs that need only the key of a change.
 KEY_IMAGE = T.StructType([T.StructField("id", T.LongType())])
@@ -54,16 +53,6 @@ def change_topic_changes(spark: SparkSession, base_dir: str, columns: list[str]
     return positions(ch.select(*dict.fromkeys([*POSITION, *columns])))
 
 
-def read_topic_earliest(spark: SparkSession, base_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
-    """Every record of one topic from its first offset, unchanged."""
-    return read_topic(spark, base_dir, topic)
-
-
-def read_topic_by_pattern(spark: SparkSession, base_dir: str, pattern: str = "postgres.public.*") -> DataFrame:
-    """Records of every topic whose whole name matches ``pattern``."""
-    return read_topic_pattern(spark, base_dir, pattern)
-
-
 def decode_record_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's value as UTF-8 text (null when null or not UTF-8)."""
     return topic_records(spark, base_dir).select("topic", "partition", "offset",
