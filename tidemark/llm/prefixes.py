@@ -241,7 +241,8 @@ def digest_members(paths: DataFrame, chunk: int = CHUNK) -> DataFrame:
 
 def prefix_report(conversations: DataFrame, tree_turns: int = TREE_TURNS, chunk: int = CHUNK) -> DataFrame:
     """The tree of openings of ``conversations`` (conv_id, turns), with a digest of those that end at each."""
-    paths = conversation_paths(conversations)
+    ensure_checkpoint_dir(conversations.sparkSession)
+    paths = conversation_paths(conversations).checkpoint()  # digests only; the texts are read once
     none = hashlib.sha256(b"").hexdigest()
     return prefix_tree(paths, tree_turns).join(digest_members(paths, chunk), "key", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
