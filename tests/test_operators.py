@@ -17,7 +17,7 @@ from tidemark.operators.logstats import roll_files
 from tidemark.operators.ordered import Scan, ordered_scan
 from tidemark.operators.quality import split_tagged, tag_change_records
 from tidemark.sources.topics import RECORD_SCHEMA, topic_matches
-from tidemark.streaming.pipelines import LEGACY_DEFAULTS, fill_defaults
+from tidemark.streaming.pipelines import LEGACY_DEFAULTS, fill_defaults, flat_row
 
 T0 = datetime(2026, 3, 1)
 
@@ -125,7 +125,7 @@ def test_defaults_only_when_absent(spark):
     df = spark.createDataFrame([('{"id":1}',), ('{"id":1,"locale":null}',), ('{"id":1,"admin":false,"x":9}',)],
                                "t string")
     fields = ["id", "admin", "locale"]
-    got = [tuple(r) for r in df.select(*fill_defaults(F.col("t"), fields, LEGACY_DEFAULTS)).collect()]
+    got = [tuple(r) for r in df.select(*fill_defaults(flat_row("t", fields), F.json_object_keys("t"), fields, LEGACY_DEFAULTS)).collect()]
     assert got == [("1", "rewr", "en"), ("1", "rewr", None), ("1", "false", "en")]
 
 
@@ -179,8 +179,8 @@ def test_merge_statement_and_snapshot(spark):
     from tidemark.sources.jdbc import snapshot_table
     from tidemark.streaming.jdbc_sink import merge_statement
     sql = merge_statement("totals", "totals_staging", ["productID"], ["productID", "totalSales"], "gone")
-    assert sql.startswith("MERGE INTO totals t USING totals_staging s ON ((t.productID = s.productID OR (t.productID IS NULL AND s.productID IS NULL)))")
-    assert "WHEN MATCHED AND s.gone THEN DELETE" in sql and "INSERT (productID, totalSales)" in sql
+    assert sql.startswith('MERGE INTO totals t USING totals_staging s ON ((t."productID" = s."productID" OR (t."productID" IS NULL AND s."productID" IS NULL)))')
+    assert 'WHEN MATCHED AND s."gone" THEN DELETE' in sql and 'INSERT ("productID", "totalSales")' in sql
     snap = snapshot_table(spark.createDataFrame([(1, "a")], "id long, n string"), "public.users",
                           at="2026-03-01 00:00:00").first()
     assert (snap._op, snap._seq, snap._table) == ("r", 0, "public.users")
