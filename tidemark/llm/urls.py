@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.tables import load_table
 
-LINKS = r"""(?i)<[^>]*?\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+# Possessive, and never past the next "<", so that no text is scanned twice.
+LINKS = r"""(?i)<[^<>]*?\b(?:href|src)\s*+=\s*+["']?+\s*+(?:[a-z][a-z0-9+.-]*+:)?+//([^/?#"'\s>]+)"""
 
 
 class Rule(NamedTuple):
