@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from tidemark.llm import decontamination
 from tidemark.llm.decontamination import mark_contaminated, remove_hit_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -33,7 +36,7 @@ def corpus():
     """Made-up documents and benchmark items; some items are shorter than a window."""
     rng = random.Random(6)
     some = lambda n: [rng.choice("a b c été ÉTÉ x1 the".split()) + str(rng.randrange(4)) for _ in range(n)]
-    items = [(i, some(n)) for i, n in enumerate([1, 2, 5, 12, 13, 14, 20, 40, 60, 0])]
+    items = [(i, some(n)) for i, n in enumerate([1, 2, 5, 12, 13, 14, 20, 40, 60, 5000, 0])]
     docs = []
     for i in range(80):
         text = some(rng.randrange(0, 90))
@@ -45,7 +48,9 @@ def corpus():
     return [*docs, (90, None), (91, ""), (92, "..!")], [*((i, " ".join(w)) for i, w in items), (50, None)]
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast_pieces", [0, 2_000_000])
+def test_matches_brute_force(spark, monkeypatch, broadcast_pieces):
+    monkeypatch.setattr(decontamination, "BROADCAST_PIECES", broadcast_pieces)
     docs, items = corpus()
     marked = mark_contaminated(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
                                spark.createDataFrame(items, "item_id long, text string")).cache()

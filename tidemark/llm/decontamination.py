@@ -42,10 +42,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
     piece = (F.col("size") / 2 + 1).cast("int")  # any window holds a piece at a multiple of size - piece + 1
     pieces = items.withColumn("piece", piece).select(
         "item", "item_words", "size", F.explode(F.sequence(F.lit(0), F.size("item_words") - F.col("piece"))).alias("offset"),
-        F.col("piece")).select("item", "item_words", "size", "offset",
-                               F.xxhash64("size", F.slice("item_words", F.col("offset") + 1, F.col("piece"))).alias("hash"))
-    if pieces.count() <= BROADCAST_PIECES:
-        pieces = F.broadcast(pieces)
+        F.col("piece")).withColumn("hash", F.xxhash64("size", F.slice("item_words", F.col("offset") + 1, F.col("piece"))))
+    # A piece carries the words of the windows around it, not the whole item, so its rows are small.
+    before = F.greatest(F.col("offset") + F.col("piece") - F.col("size"), F.lit(0))
+    pieces = pieces.select("item", "size", "hash", (F.col("offset") - before).alias("offset"),
+                           F.slice("item_words", before + 1, F.col("offset") - before + F.col("size")).alias("item_words"))
 
     words = with_keys(docs.select(id_col, text_col), id_col, text_col) \
         .select("__doc", "__text_hash", normal_words(F.col(text_col)).alias("words"))
@@ -59,6 +60,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
 
     probed = words.select("*", F.explode(F.concat(*map(probes, sizes)) if sizes else F.array().cast(
         "array<struct<at:int,hash:bigint>>")).alias("probe")).select("*", "probe.at", "probe.hash").drop("probe")
+    if pieces.count() <= BROADCAST_PIECES:
+        pieces, probed = F.broadcast(pieces), probed.withColumn("skipped", F.lit(0))
+    else:  # Probes are shuffled, with no more words than a window reaches on either side.
+        probed = probed.withColumn("skipped", F.greatest(F.col("at") - window, F.lit(0))).select(
+            "__doc", "__text_hash", "hash", "skipped", (F.col("at") - F.col("skipped")).alias("at"),
+            F.slice("words", F.col("skipped") + 1, F.col("at") - F.col("skipped") + window).alias("words"))
     met = probed.join(pieces, "hash")
     # All windows of the item that hold the piece, at the same distance in the document.
     length = (F.col("size") / 2 + 1).cast("int")
@@ -66,11 +73,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
     last = F.least(F.col("offset"), F.size("item_words") - F.col("size"),
                    F.size("words") - F.col("size") + F.col("offset") - F.col("at"))
     windows = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-    shift = F.col("at") - F.col("offset")
+    shift = F.col("at") - F.col("offset")  # from the piece's words to the probe's
     return met.select("*", shift.alias("shift"), F.filter(windows, lambda w: F.slice("words", w + shift + 1, F.col("size"))
                                                          == F.slice("item_words", w + 1, F.col("size"))).alias("same")) \
-        .select("__doc", "__text_hash", "shift", "size", "item", F.explode("same").alias("w")) \
-        .select("__doc", "__text_hash", (F.col("w") + F.col("shift")).alias("start"), "size", "item")
+        .select("__doc", "__text_hash", "shift", "skipped", "size", "item", F.explode("same").alias("w")) \
+        .select("__doc", "__text_hash", (F.col("w") + F.col("shift") + F.col("skipped")).alias("start"), "size", "item")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
