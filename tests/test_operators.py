@@ -209,3 +209,18 @@ def test_json_types_of_row_members(spark):
     assert got == {("a", "integer"), ("b", "decimal"), ("c", "string"), ("d", "boolean"), ("e", "null"),
                    ("f", "array"), ("g", "object"), ("i", "integer"), ("j", "decimal"),
                    ("id", "integer"), ("email", "null")}
+
+
+def test_component_joins_do_not_pass_through_the_driver(spark, monkeypatch):
+    from tidemark.operators.components import connected_components
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 9)], "src long, dst long")
+    plans, checkpoint = [], type(edges).checkpoint
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(edges), "checkpoint", watched)
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (9, 7)}
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)

@@ -2,7 +2,8 @@
 
 Labels propagate as the least vertex id reachable so far.  Each round is a
 join and a grouped ``min`` (partial aggregation before the shuffle); the
-loop stops when a round changes no label.  Each round's labels are cut from
+loop stops when a round changes no label.  Joins are sort-merge joins, so no
+table passes through the driver, however small the optimizer takes it to be.  Each round's labels are cut from
 their lineage with ``checkpoint()`` into the cluster's checkpoint folder, so
 the plan does not grow with the rounds and a lost executor recomputes at
 most one round.
@@ -24,7 +25,7 @@ def star_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
     """
     g = members.where(F.col(group).isNotNull()).select(group, vertex).distinct()
     hub = g.groupBy(group).agg(F.min(vertex).alias("_hub"))
-    return g.join(hub, group).where(F.col(vertex) != F.col("_hub")).select(
+    return g.join(hub.hint("merge"), group).where(F.col(vertex) != F.col("_hub")).select(
         F.col(vertex).alias("src"), F.col("_hub").alias("dst"))
 
 
@@ -44,15 +45,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         .select(F.col("src").alias("vertex"), "label").checkpoint()
     for _ in range(max_rounds):
         lab = labels.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-        nbr = both.join(lab, both["dst"] == lab["_v"]).groupBy(F.col("src").alias("vertex")).agg(
-            F.min("_l").alias("_n"))
-        jump = labels.join(lab, labels["label"] == lab["_v"]).select("vertex", F.col("_l").alias("_j"))
-        new = labels.join(nbr, "vertex", "left").join(jump, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("_n", "label"), F.coalesce("_j", "label")).alias("_new"),
-            "label")
-        new = new.select("vertex", F.col("_new").alias("label"),
-                         (F.col("_new") < F.col("label")).alias("_moved")).checkpoint()
+        # No label is greater than its vertex, so a label's label never exceeds the label itself.
+        asked = both.withColumn("_old", F.lit(None).cast(labels.schema["label"].dataType)).unionByName(
+            labels.select(F.col("vertex").alias("src"), F.col("label").alias("dst"), F.col("label").alias("_old")))
+        new = asked.join(lab.hint("merge"), asked["dst"] == lab["_v"]).groupBy(F.col("src").alias("vertex")).agg(
+            F.min("_l").alias("label"), F.max("_old").alias("_old"))
+        new = new.select("vertex", "label", (F.col("label") < F.col("_old")).alias("_moved")).checkpoint()
         labels = new.drop("_moved")
-        if new.where("_moved").limit(1).count() == 0:
+        if new.where("_moved").isEmpty():
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

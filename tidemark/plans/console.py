@@ -132,7 +132,8 @@ def account_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     taken transitively (connected components)."""
     users = _users(spark, base_dir).select("id", normalized_text(F.col("email")).alias("_email"))
     by_email = star_edges(users, "_email", "id")
-    conns = _connections(spark, base_dir).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    conns = _connections(spark, base_dir).join(
+        users.select(F.col("id").alias("user_id")).hint("merge"), "user_id", "left_semi")
     cred = F.struct(normalized_text(F.col("host")).alias("h"), F.col("port").alias("p"),
                     F.col("db_name").alias("d"), F.col("db_user").alias("u"),
                     F.col("password").alias("w"))
@@ -140,7 +141,7 @@ def account_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     by_cred = star_edges(owners, "_cred", "id")
     comp = connected_components(by_email.unionByName(by_cred))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(
+    return comp.join(sizes.hint("merge"), "component").select(
         F.col("vertex").alias("id"), F.col("component").alias("cluster_id"), "size")
 
 
