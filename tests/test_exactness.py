@@ -9,7 +9,7 @@ import pytest
 import duckdb
 from pyspark.sql import functions as F
 
-from tidemark.functions.wire import base64_decimal, mark_fractions, unmark, utc_day, utc_hour
+from tidemark.functions.wire import FRACTIONS, MARK, base64_decimal, mark_fractions, unmark, utc_day, utc_hour
 from tidemark.plans.console import MASK, _mask_text
 from tidemark.sources.topics import RECORD_SCHEMA
 from tidemark.streaming.jdbc_sink import merge_statement, standard_quote
@@ -87,6 +87,26 @@ def test_number_text_survives_parsing(spark):
     assert got[-1].a == '"1.5' * 20_000
 
 
+def test_marked_numbers_are_found_wherever_they_stand(spark):
+    # Made-up texts, most of which look at first as if they had no such number.
+    texts = ['{"a":1.5}', '[1e5]', '{"v":"2.5.1.Final","n": -0.10}', '["x6.5",1E-2]', '7.0', "[1,\n2.5]", '{"n":' + "1" * 40 + ".5}"]
+    plain = ['{"v":"2.5.1.Final"}', '["a1e5",15,"12:30:01.5"]', "{}"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts + plain], "t string").select(mark_fractions("t")).collect()]
+    assert [g.count(MARK) for g in got] == [2] * len(texts) + [0] * len(plain)
+    assert [g.replace(f'"{MARK}', "").replace(f'{MARK}"', "") for g in got] == texts + plain
+
+
+def test_each_text_is_read_once(spark):
+    """The parser gets a finished text, and an envelope is chosen once for all columns taken from it."""
+    from pyspark.sql import types as T
+    from tidemark.operators.envelope import changes_only, parse_changes
+
+    rows = changes_only(parse_changes(spark.createDataFrame([], RECORD_SCHEMA), T.StringType(), keep=()))
+    plan = rows.select("id", "_seq", "_op", "after")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("jsonObjectKeys") == 1 and plan.count("StructField(id,LongType,true)") == 1
+    assert plan.count(FRACTIONS) == 1
+
+
 def test_synced_rows_keep_number_text(spark, tmp_path):
     from tidemark.streaming.pipelines import sync_tables_sink
 

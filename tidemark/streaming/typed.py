@@ -28,13 +28,10 @@ COLUMN_KINDS = T.StructType([T.StructField("table_name", T.StringType()), T.Stru
                              T.StructField("kinds", T.ArrayType(T.StringType())), T.StructField("_batch", T.LongType())])
 
 
-def value_kind(value: Column) -> Column:
-    """boolean, bigint, double or string, for a variant read from marked JSON text; null for a JSON null."""
-    def named(text: Column) -> Column:
-        return (F.when(text == "null", F.lit(None).cast("string")).when(text.isin("true", "false"), "boolean")
-                .when(text.startswith(f'"{MARK}'), "double").when(text.rlike(r'^["\[{]'), "string")
-                .when(text.try_cast("bigint").isNotNull(), "bigint").otherwise("double"))
-    return F.transform(F.array(F.to_json(value)), named)[0]
+def value_kind(kind: Column, fraction: Column) -> Column:
+    """boolean, bigint, double or string, from the type of a variant and whether it is a marked number; null for a JSON null."""
+    return (F.when(kind == "VOID", F.lit(None).cast("string")).when(kind == "BOOLEAN", "boolean").when(kind == "BIGINT", "bigint")
+            .when(fraction | (kind == "DOUBLE") | kind.startswith("DECIMAL"), "double").otherwise("string"))
 
 
 def column_type(kinds: Column) -> Column:
@@ -79,10 +76,12 @@ class TypedTables:
             try:
                 self.rows.write(ch, batch_id)
                 members = F.map_entries(F.try_variant_get(F.try_parse_json(mark_fractions("row_json")), "$", "map<string,variant>"))
-                found = ch.select("table_name", F.explode(F.transform(members, lambda m: F.struct(m["key"].alias("column_name"), value_kind(m["value"]).alias("kind")))).alias("m"))
-                # Few rows leave each task: one for each column and kind.
-                seen = found.select("table_name", "m.*").distinct().unionByName(self.columns.read(batch.sparkSession, before=batch_id).select(
-                    "table_name", "column_name", F.explode_outer("kinds").alias("kind")))
+                # Few rows leave each task: one for each column and type, and types are only named after that.
+                found = ch.select("table_name", F.inline(members).alias("column_name", "value")).select(
+                    "table_name", "column_name", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type"),
+                    F.try_variant_get("value", "$", "string").startswith(MARK).alias("fraction")).distinct()
+                seen = found.select("table_name", "column_name", value_kind(F.col("type"), F.coalesce("fraction", F.lit(False))).alias("kind")).unionByName(
+                    self.columns.read(batch.sparkSession, before=batch_id).select("table_name", "column_name", F.explode_outer("kinds").alias("kind")))
                 self.columns.write(seen.groupBy("table_name", "column_name").agg(
                     F.array_sort(F.collect_set("kind")).alias("kinds"), F.lit(batch_id).cast("bigint").alias("_batch")), batch_id)
             finally:
