user_history_scd2: scan only the columns that the history shows

Symptom: Building the users history shuffled and stored far more data than its input holds.
Evidence: Each change went through the ordered scan with its message key, its envelope fields and its row image twice, of which the history shows one image and the times: 149 MB written to shuffles for 625,308 log records.
Fix: The job picks the typed user columns, the position and the time before the scan, so the shuffles before and in it and the stored slices hold only these.
Effect: at 1 GB of input CPU 544 -> 375 s, shuffle 1.47 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.37 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 277 -> 145 MB; at 6 GB of input CPU 1597 -> 1146 s, shuffle 9.22 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.24 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 494 -> 452 s, shuffle 1.47 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.37 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 277 -> 145 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import uuid_key
 from tidemark.operators.changes import apply_changes, state_as_of
-from tidemark.operators.envelope import users_row
+from tidemark.operators.envelope import USERS_FIELDS, users_row
 from tidemark.operators.ordered import Scan, ordered_scan
 from tidemark.operators.quality import tag_change_records, write_split
 from tidemark.operators.envelope import USERS_IMAGE
@@ -32,11 +32,12 @@ def user_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     Each non-delete change opens a version valid from its source time until
     the id's next change of any kind; a delete closes the open version.
     """
-    ch = users_changes(spark, base_dir).withColumn("_opens", F.col("_op") != "d")
+    # The scan shuffles and stores whole rows, so they carry only what the history shows.
+    ch = users_changes(spark, base_dir).select(*users_row("image"), "_seq", "_ts", (F.col("_op") != "d").alias("_opens"))
     scanned = ordered_scan(ch, ["id"], ["_seq"], Scan(next=["_ts"], position="_opens"))
     versions = scanned.where("_opens")
     return versions.select(
-        *users_row("image"),
+        *USERS_FIELDS,
         F.col("_pos").cast("bigint").alias("version"),
         F.col("_seq").alias("lsn"),
         F.col("_ts").alias("valid_from"),
