@@ -110,3 +110,18 @@ def test_types_follow_the_source(spark, tmp_path):
         assert {(r.column_name, r.rows, r.filled) for r in tables.report(spark).collect()} == {
             ("id", 3, 3), ("n", 3, 2), ("N", 3, 0), ("f", 3, 1), ("e", 3, 0), ("t", 3, 1), ("o", 3, 1)}
     assert results[0] == results[1] and any("t='1.5'" in row for row in results[0])
+
+
+def test_kinds_are_found_in_rows_as_stored(spark, tmp_path, monkeypatch):
+    """Made-up row with odd numbers, and one without an image; finding what columns hold doesn't rewrite the numbers first."""
+    kinds = {"-0": "bigint", str(2 ** 63 - 1): "bigint", str(2 ** 63): "double", "1" * 500: "double", "1.0": "double", "100.0": "double", "1e2": "double",
+             "1E-400": "double", "1e400": "double", "0." + "1" * 50: "double", "0." + "1" * 900: "double",
+             '"1.5"': "string", '"\\u00e9"': "string", "true": "boolean", "null": "string", '{"a": 1.0}': "string", "[1.5, 2]": "string"}
+    row = ", ".join(f'"c{n}": {value}' for n, value in enumerate(kinds))
+    values = [f'{{"op": "c", "after": {{"id": 1, {row}}}, "source": {{"lsn": 1, "table": "x"}}}}', '{"op": "c", "after": null, "source": {"lsn": 2, "table": "x"}}',
+              '{"op": "d", "before": {"id": 2, "gone": 1}, "source": {"lsn": 3, "table": "x"}}']
+    tables = TypedTables(str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.delattr("tidemark.streaming.typed.mark_fractions")
+        tables.sink()(spark.createDataFrame([(None, v.encode(), "t", 0, n, T0, 0) for n, v in enumerate(values)], RECORD_SCHEMA), 0)
+    assert dict(tables.schemas(spark)["x"]) == {"id": "bigint", **{f"c{n}": kind for n, kind in enumerate(kinds.values())}}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.wire import MARK, mark_fractions, unmark
+from tidemark.functions.wire import mark_fractions, unmark
 from tidemark.operators.envelope import parse_changes
 from tidemark.session import join_path
 from tidemark.sources.files import list_folder
@@ -28,10 +28,10 @@ COLUMN_KINDS = T.StructType([T.StructField("table_name", T.StringType()), T.Stru
                              T.StructField("kinds", T.ArrayType(T.StringType())), T.StructField("_batch", T.LongType())])
 
 
-def value_kind(kind: Column, fraction: Column) -> Column:
-    """boolean, bigint, double or string, from the type of a variant and whether it is a marked number; null for a JSON null."""
+def value_kind(kind: Column) -> Column:
+    """boolean, bigint, double or string, from the type of a variant; null for a JSON null."""
     return (F.when(kind == "VOID", F.lit(None).cast("string")).when(kind == "BOOLEAN", "boolean").when(kind == "BIGINT", "bigint")
-            .when(fraction | (kind == "DOUBLE") | kind.startswith("DECIMAL"), "double").otherwise("string"))
+            .when(kind.isin("DOUBLE", "DECIMAL"), "double").otherwise("string"))
 
 
 def column_type(kinds: Column) -> Column:
@@ -75,12 +75,12 @@ class TypedTables:
                 F.col("after").alias("row_json")).persist()
             try:
                 self.rows.write(ch, batch_id)
-                members = F.map_entries(F.try_variant_get(F.try_parse_json(mark_fractions("row_json")), "$", "map<string,variant>"))
+                # Variants tell the types of numbers but not always their exact texts, which aren't needed here.
+                members = F.map_entries(F.try_variant_get(F.try_parse_json("row_json"), "$", "map<string,variant>"))
                 # Few rows leave each task: one for each column and type, and types are only named after that.
                 found = ch.select("table_name", F.inline(members).alias("column_name", "value")).select(
-                    "table_name", "column_name", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type"),
-                    F.try_variant_get("value", "$", "string").startswith(MARK).alias("fraction")).distinct()
-                seen = found.select("table_name", "column_name", value_kind(F.col("type"), F.coalesce("fraction", F.lit(False))).alias("kind")).unionByName(
+                    "table_name", "column_name", F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1).alias("type")).distinct()
+                seen = found.select("table_name", "column_name", value_kind(F.col("type")).alias("kind")).unionByName(
                     self.columns.read(batch.sparkSession, before=batch_id).select("table_name", "column_name", F.explode_outer("kinds").alias("kind")))
                 self.columns.write(seen.groupBy("table_name", "column_name").agg(
                     F.array_sort(F.collect_set("kind")).alias("kinds"), F.lit(batch_id).cast("bigint").alias("_batch")), batch_id)
